@@ -250,7 +250,7 @@ def inter_purchase_days(lines: DataFrame) -> DataFrame:
     Purchase days are reduced per customer first; the gap window then sees at
     most one row per customer and day.
     """
-    days = lines.groupBy("customer_id", "transaction_date").agg()
+    days = lines.select("customer_id", "transaction_date").distinct()
     w = Window.partitionBy("customer_id").orderBy("transaction_date")
     gaps = days.withColumn("_gap", F.datediff("transaction_date", F.lag("transaction_date").over(w)))
     stats = gaps.groupBy("customer_id").agg(
