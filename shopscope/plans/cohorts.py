@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_offset, month_start
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 
 PERIODS = 12
 
@@ -320,3 +320,78 @@ def repeat_purchase_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inter_purchase_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inter_purchase_days(enriched_lines(spark, data_dir))
+
+
+# Reference SQL of the cohort matrices over views of the four raw tables; each
+# statement says what the job of the same name returns.
+_LINES = f"enriched_sales AS ({ENRICHED_SALES_SQL})"
+
+COHORT_RETENTION_SQL = f"""
+WITH {_LINES},
+starts AS (SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+           FROM enriched_sales GROUP BY customer_id),
+act AS (SELECT e.customer_id, e.gender, s.start_month,
+               date_diff('month', s.start_month, CAST(date_trunc('month', e.transaction_date) AS DATE)) AS k
+        FROM enriched_sales e JOIN starts s USING (customer_id))
+SELECT start_month AS cohorts_month, gender, COUNT(DISTINCT customer_id) AS number_of_customers,
+       COUNT(DISTINCT CASE WHEN k = 0 THEN customer_id END) AS month_0,
+       COUNT(DISTINCT CASE WHEN k = 1 THEN customer_id END) AS month1,
+       COUNT(DISTINCT CASE WHEN k = 2 THEN customer_id END) AS month2,
+       COUNT(DISTINCT CASE WHEN k = 3 THEN customer_id END) AS month3,
+       COUNT(DISTINCT CASE WHEN k = 4 THEN customer_id END) AS month4,
+       COUNT(DISTINCT CASE WHEN k = 5 THEN customer_id END) AS month5,
+       COUNT(DISTINCT CASE WHEN k = 6 THEN customer_id END) AS month6,
+       COUNT(DISTINCT CASE WHEN k = 7 THEN customer_id END) AS month7,
+       COUNT(DISTINCT CASE WHEN k = 8 THEN customer_id END) AS month8,
+       COUNT(DISTINCT CASE WHEN k = 9 THEN customer_id END) AS month9,
+       COUNT(DISTINCT CASE WHEN k = 10 THEN customer_id END) AS month10,
+       COUNT(DISTINCT CASE WHEN k = 11 THEN customer_id END) AS month11
+FROM act GROUP BY start_month, gender
+"""
+
+COHORT_CLV_SQL = f"""
+WITH {_LINES},
+starts AS (SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+           FROM enriched_sales GROUP BY customer_id),
+act AS (SELECT e.customer_id, e.invoice_value, s.start_month,
+               date_diff('month', s.start_month, CAST(date_trunc('month', e.transaction_date) AS DATE)) AS k
+        FROM enriched_sales e JOIN starts s USING (customer_id))
+SELECT start_month AS cohorts_month, COUNT(DISTINCT customer_id) AS nr_of_customers,
+       CAST(SUM(CASE WHEN k = 0 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_0,
+       CAST(SUM(CASE WHEN k = 1 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month1,
+       CAST(SUM(CASE WHEN k = 2 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_2,
+       CAST(SUM(CASE WHEN k = 3 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_3,
+       CAST(SUM(CASE WHEN k = 4 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_4,
+       CAST(SUM(CASE WHEN k = 5 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_5,
+       CAST(SUM(CASE WHEN k = 6 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_6,
+       CAST(SUM(CASE WHEN k = 7 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_7,
+       CAST(SUM(CASE WHEN k = 8 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_8,
+       CAST(SUM(CASE WHEN k = 9 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_9,
+       CAST(SUM(CASE WHEN k = 10 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_10,
+       CAST(SUM(CASE WHEN k = 11 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_11
+FROM act GROUP BY start_month
+"""
+
+COHORT_CLV_BY_GENDER_SQL = f"""
+WITH {_LINES},
+starts AS (SELECT customer_id, gender, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+           FROM enriched_sales GROUP BY customer_id, gender),
+act AS (SELECT e.customer_id, e.gender, e.invoice_value, s.start_month,
+               date_diff('month', s.start_month, CAST(date_trunc('month', e.transaction_date) AS DATE)) AS k
+        FROM enriched_sales e JOIN starts s
+          ON e.customer_id = s.customer_id AND e.gender IS NOT DISTINCT FROM s.gender)
+SELECT gender, start_month AS cohorts_month, COUNT(DISTINCT customer_id) AS nr_of_customers,
+       CAST(SUM(CASE WHEN k = 0 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_0,
+       CAST(SUM(CASE WHEN k = 1 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month1,
+       CAST(SUM(CASE WHEN k = 2 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_2,
+       CAST(SUM(CASE WHEN k = 3 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_3,
+       CAST(SUM(CASE WHEN k = 4 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_4,
+       CAST(SUM(CASE WHEN k = 5 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_5,
+       CAST(SUM(CASE WHEN k = 6 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_6,
+       CAST(SUM(CASE WHEN k = 7 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_7,
+       CAST(SUM(CASE WHEN k = 8 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_8,
+       CAST(SUM(CASE WHEN k = 9 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_9,
+       CAST(SUM(CASE WHEN k = 10 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_10,
+       CAST(SUM(CASE WHEN k = 11 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_11
+FROM act GROUP BY gender, start_month
+"""

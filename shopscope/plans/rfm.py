@@ -20,7 +20,7 @@ from shopscope.functions.pricing import TOTAL
 from shopscope.functions.segments import ascending_score, combined_score, descending_score, segment_name
 from shopscope.operators.joins import one_row
 from shopscope.operators.quantiles import approx_quantiles, cut_name, exact_quantiles
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 
 QUARTILES = (0.25, 0.5, 0.75, 1.0)
 METRIC_PREFIX = {"recency": "r", "frequency": "f", "monetary": "m"}
@@ -291,3 +291,69 @@ def customer_360_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_revenue_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_revenue_concentration(enriched_lines(spark, data_dir))
 
+
+
+# Reference SQL of the RFM chain over views of the four raw tables; each
+# statement says what the job of the same name returns.
+_LINES = f"enriched_sales AS ({ENRICHED_SALES_SQL})"
+
+RFM_FREQUENCY_MONETARY_SQL = f"""
+WITH {_LINES}
+SELECT customer_id, MAX(transaction_date) AS last_purchase_date,
+       COUNT(DISTINCT unique_transaction_id) AS frequency,
+       CAST(ROUND(SUM(invoice_value), 2) AS DECIMAL(38, 2)) AS monetary
+FROM enriched_sales GROUP BY customer_id
+"""
+
+RFM_RECENCY_SQL = f"""
+WITH fm AS ({RFM_FREQUENCY_MONETARY_SQL})
+SELECT customer_id, frequency, monetary,
+       CAST(date_diff('day', last_purchase_date, (SELECT MAX(last_purchase_date) FROM fm)) AS BIGINT) AS recency
+FROM fm
+"""
+
+_CUTS_OF = """
+(SELECT MAX(CASE WHEN i = CEIL(0.25 * n) THEN v END) AS {p}25, MAX(CASE WHEN i = CEIL(0.5 * n) THEN v END) AS {p}50,
+        MAX(CASE WHEN i = CEIL(0.75 * n) THEN v END) AS {p}75, MAX(CASE WHEN i = n THEN v END) AS {p}100
+ FROM (SELECT {c} AS v, ROW_NUMBER() OVER (ORDER BY {c}) AS i, COUNT(*) OVER () AS n
+       FROM rec WHERE {c} IS NOT NULL))
+"""
+
+RFM_CUTPOINTS_SQL = f"""
+WITH rec AS ({RFM_RECENCY_SQL})
+SELECT * FROM {_CUTS_OF.format(p="r", c="recency")} AS r,
+              {_CUTS_OF.format(p="f", c="frequency")} AS f,
+              {_CUTS_OF.format(p="m", c="monetary")} AS m
+"""
+
+RFM_SCORES_SQL = f"""
+WITH rec AS ({RFM_RECENCY_SQL}), cuts AS ({RFM_CUTPOINTS_SQL}),
+scored AS (
+  SELECT customer_id, frequency, monetary, recency,
+         CAST(CASE WHEN recency <= r25 THEN 4 WHEN recency <= r50 THEN 3 WHEN recency <= r75 THEN 2
+                   WHEN recency <= r100 THEN 1 END AS BIGINT) AS r_score,
+         CAST(CASE WHEN frequency <= f25 THEN 1 WHEN frequency <= f50 THEN 2 WHEN frequency <= f75 THEN 3
+                   WHEN frequency <= f100 THEN 4 END AS BIGINT) AS f_score,
+         CAST(CASE WHEN monetary <= m25 THEN 1 WHEN monetary <= m50 THEN 2 WHEN monetary <= m75 THEN 3
+                   WHEN monetary <= m100 THEN 4 END AS BIGINT) AS m_score
+  FROM rec, cuts)
+SELECT *, CAST((f_score + m_score + 1) // 2 AS BIGINT) AS fm_score FROM scored
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH scores AS ({RFM_SCORES_SQL}),
+names(r, fm, customer_segment) AS (VALUES
+  (4, 1, 'Recent Customers'), (4, 2, 'Potential Loyalists'), (4, 3, 'Loyal Customers'), (4, 4, 'Top Customers'),
+  (3, 1, 'Recent Customers'), (3, 2, 'Customers Needing Attention'), (3, 3, 'Potential Loyalists'),
+  (3, 4, 'Loyal Customers'),
+  (2, 1, 'Hibernating'), (2, 2, 'Customers Needing Attention'), (2, 3, 'Customers Needing Attention'),
+  (2, 4, 'At Risk'),
+  (1, 1, 'Lost'), (1, 2, 'Hibernating'), (1, 3, 'At Risk'), (1, 4, 'Cant Lose Them'))
+SELECT s.customer_id, n.customer_segment
+FROM scores s LEFT JOIN names n ON s.r_score = n.r AND s.fm_score = n.fm
+"""
+
+RFM_SEGMENTED_SALES_SQL = f"""
+WITH {_LINES}, seg AS ({CUSTOMER_SEGMENTS_SQL})
+SELECT e.*, seg.customer_segment FROM enriched_sales e JOIN seg USING (customer_id)
+"""

@@ -93,3 +93,24 @@ def enriched_lines(spark: SparkSession, data_dir: str, keep_discount_pct: bool =
 def enriched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with a known customer, priced."""
     return enriched_lines(spark, data_dir)
+
+
+# Reference SQL of the priced lines over views of the four raw tables, as a
+# plain statement of what enriched_sales_job returns; the tests run it in
+# another SQL engine and compare.
+ENRICHED_SALES_SQL = """
+SELECT s.customer_id, s.transaction_id, s.transaction_date, s.product_sku, s.product_description,
+       s.product_category, s.quantity, s.avg_price, s.delivery_charges, s.coupon_status, s.ingested_at,
+       CAST(s.customer_id AS VARCHAR) || '-' || CAST(s.transaction_id AS VARCHAR) AS unique_transaction_id,
+       CAST(ROUND(
+         CASE WHEN d.coupon_code IS NOT NULL AND (s.coupon_status IS NULL OR s.coupon_status = 'Used')
+              THEN s.quantity * s.avg_price * (1 - d.discount_pct * 0.01) * (1 + t.gst) + s.delivery_charges
+              ELSE s.quantity * s.avg_price * (1 + t.gst) + s.delivery_charges
+         END, 2) AS DECIMAL(18, 2)) AS invoice_value,
+       d.coupon_code, t.gst, c.gender, c.location
+FROM online_sales s
+JOIN customers_data c ON s.customer_id = c.customer_id
+LEFT JOIN tax_amount t ON s.product_category = t.product_category
+LEFT JOIN discount_coupon d
+  ON strftime(s.transaction_date, '%b') = d.month AND s.product_category = d.product_category
+"""
