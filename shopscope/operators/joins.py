@@ -1,9 +1,17 @@
-"""Join helpers that keep broadcasts behind a size check.
-
-Lookup tables (tax rates, the coupon calendar) are small by nature, but their
-size is still checked before Spark is told to copy them to every executor. A
-lookup that turns out large falls back to a shuffled join, so a bad input
-slows the job down instead of exhausting executor memory.
+"""Join policy: which side of a join may be copied to every executor.
+
+Lookup tables (tax rates, the coupon calendar) are small by nature, and the
+customer table is small on small data and large on large data. None of them
+carries a broadcast hint. Spark broadcasts a side only when its estimated
+size is below spark.sql.autoBroadcastJoinThreshold, and adaptive execution
+re-checks the real size of each shuffled side at runtime
+(spark.sql.adaptive.autoBroadcastJoinThreshold) before turning a shuffled
+join into a broadcast one. A side that grows past those limits is joined by
+shuffling both sides on the key; skewed keys are then split by adaptive
+skew-join handling. Deciding from sizes costs no extra job before the query.
+
+The one exception is a one-row global aggregate, whose size is fixed by its
+shape: it is always broadcast.
 """
 
 from __future__ import annotations
@@ -11,19 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup may be broadcast when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when df has at most max_rows rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """df with a broadcast hint if its row count is within the limit."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast hint for a global aggregate, which has exactly one row."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import TOTAL
 from shopscope.operators.joins import one_row
+from shopscope.operators.materialize import materialize
 from shopscope.operators.ranking import rank_descending, running_totals
 from shopscope.plans.sales import enriched_lines
 from shopscope.sources.tables import read_table
@@ -43,9 +44,11 @@ def main_description(lines: DataFrame) -> DataFrame:
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:
-    metrics = _sku_metrics(lines, ["product_sku"])
-    described = metrics.join(main_description(lines), "product_sku", "left")
-    total = one_row(lines.agg(F.sum("invoice_value").alias("_total")))
+    # One row per SKU, written once: the total, the ranking passes and the
+    # output all read it instead of re-pricing the lines. Every line has a
+    # SKU, so the SKU revenues add up to the total revenue.
+    described = materialize(_sku_metrics(lines, ["product_sku"]).join(main_description(lines), "product_sku", "left"))
+    total = one_row(described.agg(F.sum("revenue").alias("_total")))
     ranked = rank_descending(described, "revenue")
     return ranked.crossJoin(total).select(
         "product_sku",
@@ -77,7 +80,9 @@ def top_products_per_category(lines: DataFrame, n: int = TOP_PER_CATEGORY) -> Da
 
 
 def product_revenue_pareto(lines: DataFrame) -> DataFrame:
-    revenue = _sku_metrics(lines, ["product_sku"]).where(F.col("revenue").isNotNull()).select("product_sku", "revenue")
+    revenue = materialize(
+        _sku_metrics(lines, ["product_sku"]).where(F.col("revenue").isNotNull()).select("product_sku", "revenue")
+    )
     total = one_row(revenue.agg(F.sum("revenue").alias("_total")))
     running = running_totals(revenue, "revenue", [F.asc("product_sku")], value="revenue", descending=True)
     share = F.col("_running").cast("double") / F.col("_total").cast("double")

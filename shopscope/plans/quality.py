@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import is_discounted
-from shopscope.operators.joins import lookup
-from shopscope.plans.sales import CUSTOMER_BROADCAST_ROWS, enriched_lines
+from shopscope.plans.sales import enriched_lines
 from shopscope.session import tune
 from shopscope.sources.schemas import SALES_COLUMNS
 from shopscope.sources.tables import load_tables, read_table
@@ -25,7 +24,7 @@ LINE_IDENTITY = [c for c in SALES_COLUMNS if c != "ingested_at"]
 
 
 def orphan_sales_lines(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    known = lookup(customers.select("customer_id").distinct(), CUSTOMER_BROADCAST_ROWS)
+    known = customers.select("customer_id").distinct()
     orphans = sales.join(known, "customer_id", "left_anti")
     reason = F.when(F.col("customer_id").isNull(), F.lit("null customer")).otherwise(F.lit("unknown customer"))
     return orphans.select(*SALES_COLUMNS, reason.alias("reason"))

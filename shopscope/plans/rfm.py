@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.pricing import TOTAL
 from shopscope.functions.segments import ascending_score, combined_score, descending_score, segment_name
 from shopscope.operators.joins import one_row
+from shopscope.operators.materialize import materialize
 from shopscope.operators.quantiles import approx_quantiles, cut_name, exact_quantiles
 from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 
@@ -46,6 +47,15 @@ def recency(fm: DataFrame) -> DataFrame:
     )
 
 
+def customer_metrics(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and spend per customer, from written per-customer totals.
+
+    The totals are checkpointed once, since the reference day, the cut points
+    and the scores each read them again.
+    """
+    return recency(materialize(frequency_monetary(lines)))
+
+
 def cutpoints(rfm: DataFrame, exact: bool = True) -> DataFrame:
     """One row: r25 ... r100, f25 ... f100, m25 ... m100."""
     quantiles = exact_quantiles if exact else approx_quantiles
@@ -75,8 +85,13 @@ def segments(scored: DataFrame) -> DataFrame:
 
 
 def scored_customers(lines: DataFrame, exact: bool = True) -> DataFrame:
-    """Per customer: metrics, scores and segment."""
-    rfm = recency(frequency_monetary(lines))
+    """Per customer: metrics, scores and segment.
+
+    The per-customer metrics are written once: the reference day, the cut
+    points and the scores all read them, and each would otherwise rescan and
+    re-price the order lines.
+    """
+    rfm = customer_metrics(lines)
     scored = scores(rfm, cutpoints(rfm, exact))
     return scored.withColumn("customer_segment", segment_name())
 
@@ -203,7 +218,9 @@ def customer_revenue_concentration(lines: DataFrame, fractions=(0.01, 0.10, 0.20
     then sum to (sum of spends above t) + (k - count above t) * t, since every
     customer tied at t contributes exactly t whichever of them is picked.
     """
-    spenders = frequency_monetary(lines).where(F.col("monetary") > 0).select("customer_id", "monetary")
+    spenders = materialize(
+        frequency_monetary(lines).where(F.col("monetary") > 0).select("customer_id", "monetary")
+    )
     cuts = exact_quantiles(spenders, {"monetary": "t"}, fractions, from_top=True)
     stats = spenders.crossJoin(one_row(cuts)).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -248,19 +265,19 @@ def rfm_frequency_monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_recency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recency(frequency_monetary(enriched_lines(spark, data_dir)))
+    return customer_metrics(enriched_lines(spark, data_dir))
 
 
 def rfm_cutpoints_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cutpoints(recency(frequency_monetary(enriched_lines(spark, data_dir))), exact=True)
+    return cutpoints(customer_metrics(enriched_lines(spark, data_dir)), exact=True)
 
 
 def rfm_cutpoints_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cutpoints(recency(frequency_monetary(enriched_lines(spark, data_dir))), exact=False)
+    return cutpoints(customer_metrics(enriched_lines(spark, data_dir)), exact=False)
 
 
 def rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm = recency(frequency_monetary(enriched_lines(spark, data_dir)))
+    rfm = customer_metrics(enriched_lines(spark, data_dir))
     return scores(rfm, cutpoints(rfm))
 
 

@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_abbrev
 from shopscope.functions.pricing import invoice_value
-from shopscope.operators.joins import lookup
 from shopscope.session import tune
 from shopscope.sources.tables import Tables, load_tables
 
-# Customer attributes are broadcast only while they stay this small; beyond it
-# the join is shuffled on customer_id and adaptive execution splits hot keys.
-CUSTOMER_BROADCAST_ROWS = 200_000
-
 ENRICHED_TAIL = ["unique_transaction_id", "invoice_value", "coupon_code", "gst", "gender", "location"]
 
 
@@ -44,16 +39,14 @@ def price_lines(
     last column, for analyses of the discount itself.
     """
     sales_cols = sales.columns
-    tax_side = lookup(tax.select("product_category", "gst"))
-    coupon_side = lookup(
-        coupons.select(
-            F.col("month").alias("_coupon_month"),
-            "product_category",
-            "coupon_code",
-            "discount_pct",
-        )
+    tax_side = tax.select("product_category", "gst")
+    coupon_side = coupons.select(
+        F.col("month").alias("_coupon_month"),
+        "product_category",
+        "coupon_code",
+        "discount_pct",
     )
-    customer_side = lookup(customers.select("customer_id", "gender", "location"), CUSTOMER_BROADCAST_ROWS)
+    customer_side = customers.select("customer_id", "gender", "location")
 
     joined = (
         sales.withColumn("_coupon_month", month_abbrev("transaction_date"))

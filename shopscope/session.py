@@ -24,16 +24,27 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shopscope") -> SparkSession:
-    """A session for command-line runs and tests; clusters pass their own."""
-    return (
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "shopscope",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A session for command-line runs and tests; clusters pass their own.
+
+    checkpoint_dir becomes spark.checkpoint.dir, the folder intermediate
+    tables are written to; on a cluster it must be shared by all executors.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
