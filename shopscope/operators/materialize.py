@@ -11,27 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-
-def checkpoint_dir_of(df: DataFrame) -> str | None:
-    """The shared checkpoint folder of df's session, adopting spark.checkpoint.dir."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+from shopscope.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """df written to the checkpoint folder and read back, lineage cut.
-
-    Without a checkpoint folder the DataFrame is returned as it is: results
-    stay the same and only the shared work is repeated.
-    """
-    if checkpoint_dir_of(df) is None:
-        return df
+    """df written below the session's checkpoint folder and read back, lineage cut."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,12 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     context. Jobs that write intermediate tables or streaming progress put them
     below it, so an executor loss never loses state kept on one machine.
     """
+    root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root
+        # A single-machine session may keep its work in a folder of its own;
+        # on a cluster a machine-local folder would be lost with its executor.
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="shopscope-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -57,3 +57,29 @@ def read_published(spark: SparkSession, table_root: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
     return spark.read.parquet(folder)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to folder finished and wrote its marker."""
+    fs, path = _fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, SUCCESS))
+
+
+def latest_committed_batch(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Largest batch id of a committed `batch=<id>` folder under root, optionally below a bound."""
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return None
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        batch_id = int(name[len("batch=") :])
+        if below is not None and batch_id >= below:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)):
+            found.append(batch_id)
+    return max(found) if found else None
