@@ -52,22 +52,33 @@ def cohort_activity(lines: DataFrame, by: str = "gender", periods: int = PERIODS
     lines carrying the group's attribute value. Months beyond the horizon are
     ignored; a month without buyers counts 0.
     """
+    members = retention_members(customer_months(lines, [by]), by, periods)
+    cells = [F.sum(active_bit(k)).cast("long").alias(retention_column(k)) for k in range(periods)]
+    return members.groupBy(F.col("start_month").alias("cohorts_month"), by).agg(
+        F.count(F.lit(1)).alias("number_of_customers"), *cells
+    )
+
+
+def retention_members(cm: DataFrame, by: str = "gender", periods: int = PERIODS) -> DataFrame:
+    """One row per (customer_id, attribute) from its (customer_id, attribute, month) rows.
+
+    start_month is the customer's earliest month over all its rows; bit k of
+    mask is set when the customer has a row of that attribute k months later.
+    """
     if not 1 <= periods <= 63:
         raise ValueError("periods must be between 1 and 63")
-    cm = with_start_month(customer_months(lines, [by]))
+    cm = with_start_month(cm)
     in_horizon = (F.col("offset") >= 0) & (F.col("offset") < periods)
-    members = cm.groupBy("customer_id", by, "start_month").agg(
+    return cm.groupBy("customer_id", by, "start_month").agg(
         F.bit_or(F.when(in_horizon, F.expr("shiftleft(CAST(1 AS BIGINT), offset)")).otherwise(F.lit(0).cast("long"))).alias(
             "mask"
         )
     )
-    cells = [
-        F.sum(F.shiftright(F.col("mask"), k).bitwiseAND(F.lit(1))).cast("long").alias(retention_column(k))
-        for k in range(periods)
-    ]
-    return members.groupBy(F.col("start_month").alias("cohorts_month"), by).agg(
-        F.count(F.lit(1)).alias("number_of_customers"), *cells
-    )
+
+
+def active_bit(k: int) -> F.Column:
+    """1 when the member was active k months after its start month, else 0."""
+    return F.shiftright(F.col("mask"), k).bitwiseAND(F.lit(1))
 
 
 def cohort_retention(lines: DataFrame, by: str = "gender", periods: int = PERIODS) -> DataFrame:
