@@ -406,3 +406,22 @@ SELECT gender, start_month AS cohorts_month, COUNT(DISTINCT customer_id) AS nr_o
        CAST(SUM(CASE WHEN k = 11 THEN invoice_value END) AS DOUBLE) / COUNT(DISTINCT customer_id) AS month_11
 FROM act GROUP BY gender, start_month
 """
+
+CUSTOMER_MONTHLY_ACTIVITY_SQL = f"""
+WITH {_LINES}
+SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, COUNT(*) AS lines,
+       COUNT(DISTINCT unique_transaction_id) AS orders, CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue
+FROM enriched_sales WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""
+WITH {_LINES},
+activity AS ({CUSTOMER_MONTHLY_ACTIVITY_SQL.replace(f"WITH {_LINES}", "")}),
+cohort AS (
+  SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+  FROM enriched_sales GROUP BY 1)
+SELECT month, CASE WHEN month = start_month THEN 'new' ELSE 'returning' END AS buyer_type,
+       COUNT(DISTINCT customer_id) AS customers, SUM(orders) AS orders,
+       CAST(SUM(revenue) AS DECIMAL(38, 2)) AS revenue
+FROM activity JOIN cohort USING (customer_id) GROUP BY 1, 2
+"""

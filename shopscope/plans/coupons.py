@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import TOTAL, discount_amount, is_discounted
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 from shopscope.session import tune
 from shopscope.sources.tables import read_table
 
@@ -57,3 +57,33 @@ def coupon_status_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_calendar_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     return coupon_calendar_conflicts(read_table(spark, data_dir, "discount_coupon"))
+
+
+# Reference SQL of the coupon reports over views of the four raw tables; each
+# statement says what the job of the same name returns.
+_PRICED_WITH_PCT = ENRICHED_SALES_SQL.replace(
+    "d.coupon_code, t.gst, c.gender, c.location", "d.coupon_code, t.gst, c.gender, c.location, d.discount_pct"
+)
+
+COUPON_EFFECTIVENESS_SQL = f"""
+WITH lines AS (
+  SELECT *, (coupon_status IS NULL OR coupon_status = 'Used') AS used
+  FROM ({_PRICED_WITH_PCT}) WHERE coupon_code IS NOT NULL)
+SELECT coupon_code, COUNT(*) AS lines, COUNT(*) FILTER (WHERE used) AS used_lines,
+       CAST(COUNT(*) FILTER (WHERE used) AS DOUBLE) / COUNT(*) AS use_rate,
+       CAST(SUM(invoice_value) FILTER (WHERE used) AS DECIMAL(38, 2)) AS revenue,
+       CAST(SUM(ROUND(quantity * avg_price * discount_pct * 0.01 * (1 + gst), 2)) FILTER (WHERE used)
+            AS DECIMAL(38, 2)) AS discount_given
+FROM lines GROUP BY coupon_code
+"""
+
+COUPON_STATUS_MIX_SQL = f"""
+WITH enriched_sales AS ({ENRICHED_SALES_SQL}),
+counted AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, product_category, coupon_status,
+         COUNT(*) AS lines
+  FROM enriched_sales WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT month, product_category, coupon_status, lines,
+       CAST(lines AS DOUBLE) / SUM(lines) OVER (PARTITION BY month, product_category) AS share
+FROM counted
+"""

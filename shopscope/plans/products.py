@@ -10,7 +10,7 @@ from shopscope.functions.pricing import TOTAL
 from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.operators.ranking import rank_descending, running_totals
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 from shopscope.sources.tables import read_table
 from shopscope.session import tune
 
@@ -135,3 +135,61 @@ def product_revenue_pareto_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     return price_history(read_table(spark, data_dir, "online_sales"))
+
+
+# Reference SQL of the product reports over views of the four raw tables;
+# each statement says what the job of the same name returns.
+_LINES = f"enriched_sales AS ({ENRICHED_SALES_SQL})"
+
+PRODUCT_REVENUE_SQL = f"""
+WITH {_LINES},
+descriptions AS (
+  SELECT product_sku, product_description,
+         ROW_NUMBER() OVER (PARTITION BY product_sku ORDER BY COUNT(*) DESC, product_description) AS r
+  FROM enriched_sales WHERE product_description IS NOT NULL GROUP BY 1, 2),
+per_sku AS (
+  SELECT product_sku, SUM(quantity) AS units, COUNT(DISTINCT unique_transaction_id) AS orders,
+         CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue
+  FROM enriched_sales GROUP BY 1),
+total AS (SELECT SUM(invoice_value) AS t FROM enriched_sales)
+SELECT p.product_sku, d.product_description AS description, units, orders, revenue,
+       CAST(revenue AS DOUBLE) / CAST(t AS DOUBLE) AS revenue_share,
+       RANK() OVER (ORDER BY revenue DESC NULLS LAST) AS revenue_rank
+FROM per_sku p CROSS JOIN total LEFT JOIN descriptions d ON d.product_sku = p.product_sku AND d.r = 1
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH {_LINES},
+per_category AS (
+  SELECT product_category, product_sku, CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue
+  FROM enriched_sales GROUP BY 1, 2 HAVING SUM(invoice_value) IS NOT NULL)
+SELECT product_category, position, product_sku, revenue FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY product_category ORDER BY revenue DESC, product_sku) AS position
+  FROM per_category)
+WHERE position <= 5
+"""
+
+PRODUCT_REVENUE_PARETO_SQL = f"""
+WITH revenue AS (SELECT product_sku, revenue FROM ({PRODUCT_REVENUE_SQL}) WHERE revenue IS NOT NULL),
+running AS (
+  SELECT product_sku, revenue,
+         SUM(revenue) OVER (ORDER BY revenue DESC, product_sku ROWS UNBOUNDED PRECEDING) AS cum,
+         SUM(revenue) OVER () AS total
+  FROM revenue)
+SELECT product_sku, revenue, CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN (cum - revenue) < 0.8 * total THEN 'A' WHEN (cum - revenue) < 0.95 * total THEN 'B' ELSE 'C' END
+         AS abc_class
+FROM running
+"""
+
+PRICE_HISTORY_SQL = """
+WITH monthly AS (
+  SELECT product_sku, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         MIN(avg_price) AS min_price, MAX(avg_price) AS max_price,
+         CAST(SUM(quantity * avg_price) FILTER (WHERE quantity > 0) AS DOUBLE)
+           / SUM(quantity) FILTER (WHERE quantity > 0) AS weighted_price
+  FROM online_sales WHERE transaction_date IS NOT NULL AND avg_price IS NOT NULL GROUP BY 1, 2)
+SELECT product_sku, month, min_price, max_price, weighted_price,
+       COALESCE(min_price <> LAG(min_price) OVER (PARTITION BY product_sku ORDER BY month), false) AS changed
+FROM monthly
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import TOTAL, tax_amount
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 
 
 def _keyed(lines: DataFrame, keys: Sequence[Column]) -> DataFrame:
@@ -149,3 +149,86 @@ def delivery_charge_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_collected_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax_collected_by_category(enriched_lines(spark, data_dir, keep_discount_pct=True))
+
+
+# Reference SQL of the trend reports over views of the four raw tables; each
+# statement says what the job of the same name returns.
+_LINES = f"enriched_sales AS ({ENRICHED_SALES_SQL})"
+
+_TREND_METRICS = """
+       CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue,
+       COUNT(DISTINCT unique_transaction_id) AS orders,
+       COUNT(DISTINCT customer_id) AS customers,
+       COUNT(*) AS lines,
+       SUM(quantity) AS units,
+       CASE WHEN COUNT(DISTINCT unique_transaction_id) > 0
+            THEN CAST(SUM(invoice_value) AS DOUBLE) / COUNT(DISTINCT unique_transaction_id) END
+         AS revenue_per_order
+FROM enriched_sales WHERE transaction_date IS NOT NULL GROUP BY ALL
+"""
+
+SALES_TREND_MONTHLY_SQL = f"""
+WITH {_LINES}
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_TREND_METRICS}
+"""
+
+SALES_TREND_BY_CATEGORY_SQL = f"""
+WITH {_LINES}
+SELECT product_category, CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_TREND_METRICS}
+"""
+
+SALES_TREND_BY_GENDER_SQL = f"""
+WITH {_LINES}
+SELECT gender, CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_TREND_METRICS}
+"""
+
+SALES_TREND_BY_LOCATION_SQL = f"""
+WITH {_LINES}
+SELECT location, CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_TREND_METRICS}
+"""
+
+DAILY_SALES_SQL = f"""
+WITH {_LINES}
+SELECT transaction_date, CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue,
+       COUNT(DISTINCT unique_transaction_id) AS orders, COUNT(DISTINCT customer_id) AS customers,
+       COUNT(*) AS lines
+FROM enriched_sales WHERE transaction_date IS NOT NULL GROUP BY transaction_date
+"""
+
+WEEKDAY_SALES_SQL = f"""
+WITH {_LINES}
+SELECT CAST(isodow(transaction_date) AS INTEGER) AS weekday,
+       CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue,
+       COUNT(DISTINCT unique_transaction_id) AS orders,
+       COUNT(DISTINCT transaction_date) AS days,
+       CAST(SUM(invoice_value) AS DOUBLE) / COUNT(DISTINCT transaction_date) AS revenue_per_day
+FROM enriched_sales WHERE transaction_date IS NOT NULL GROUP BY 1
+"""
+
+DELIVERY_CHARGE_SHARE_SQL = f"""
+WITH {_LINES}
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       CAST(SUM(invoice_value) AS DECIMAL(38, 2)) AS revenue,
+       CAST(SUM(delivery_charges) AS DECIMAL(38, 2)) AS delivery,
+       CASE WHEN SUM(invoice_value) <> 0 THEN CAST(SUM(delivery_charges) AS DOUBLE) / CAST(SUM(invoice_value) AS DOUBLE) END
+         AS delivery_share
+FROM enriched_sales
+WHERE transaction_date IS NOT NULL AND invoice_value IS NOT NULL GROUP BY 1
+"""
+
+TAX_COLLECTED_BY_CATEGORY_SQL = """
+WITH lines AS (
+  SELECT s.transaction_date, s.product_category, s.quantity, s.avg_price, t.gst,
+         CASE WHEN d.coupon_code IS NOT NULL AND (s.coupon_status IS NULL OR s.coupon_status = 'Used')
+              THEN 1 - d.discount_pct * 0.01 ELSE 1 END AS d
+  FROM online_sales s
+  JOIN customers_data c ON s.customer_id = c.customer_id
+  LEFT JOIN tax_amount t ON s.product_category = t.product_category
+  LEFT JOIN discount_coupon d
+    ON strftime(s.transaction_date, '%b') = d.month AND s.product_category = d.product_category
+  WHERE s.transaction_date IS NOT NULL)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, product_category,
+       CAST(SUM(CASE WHEN gst IS NOT NULL THEN ROUND(quantity * avg_price * d * gst, 2) END) AS DECIMAL(38, 2)) AS tax,
+       COUNT(*) FILTER (WHERE gst IS NULL) AS untaxed_lines
+FROM lines GROUP BY 1, 2
+"""
