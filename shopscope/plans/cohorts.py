@@ -214,8 +214,11 @@ def new_vs_returning_revenue(lines: DataFrame) -> DataFrame:
 def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
     """Share of each cohort that orders twice, and the lower median wait.
 
-    Only the two earliest orders of each customer pass the ranking window; the
-    rank filter lets Spark cut each customer to two rows before the shuffle.
+    The wait runs from a customer's earliest to its second-earliest distinct
+    order date (an order's date being its earliest line date); it is 0 for a
+    repeat customer whose orders all share one date. Only the two earliest
+    dates of each customer pass the ranking window; the rank filter lets
+    Spark cut each customer to two rows before the shuffle.
     """
     starts = cohort_assignment(lines).where(F.col("start_month").isNotNull())
     orders = (
@@ -224,9 +227,12 @@ def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
         .agg(F.min("transaction_date").alias("order_date"))
     )
     order_counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    by_date = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_last(), "unique_transaction_id")
+    by_date = Window.partitionBy("customer_id").orderBy("order_date")
     first_two = (
-        orders.withColumn("_rank", F.row_number().over(by_date))
+        orders.where(F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
+        .distinct()
+        .withColumn("_rank", F.row_number().over(by_date))
         .where(F.col("_rank") <= 2)
         .groupBy("customer_id")
         .agg(
@@ -242,6 +248,7 @@ def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
         starts.join(order_counts, "customer_id", "left")
         .join(first_two, "customer_id", "left")
         .withColumn("is_repeat", F.coalesce(F.col("orders"), F.lit(0)) >= 2)
+        .withColumn("days_to_second", F.coalesce(F.col("days_to_second"), F.lit(0).cast("long")))
     )
     return per_customer.groupBy("start_month").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -425,3 +432,83 @@ SELECT month, CASE WHEN month = start_month THEN 'new' ELSE 'returning' END AS b
        CAST(SUM(revenue) AS DECIMAL(38, 2)) AS revenue
 FROM activity JOIN cohort USING (customer_id) GROUP BY 1, 2
 """
+
+COHORT_RETENTION_BY_LOCATION_SQL = (
+    COHORT_RETENTION_SQL.replace("e.gender", "e.location")
+    .replace("AS cohorts_month, gender,", "AS cohorts_month, location,")
+    .replace("GROUP BY start_month, gender", "GROUP BY start_month, location")
+)
+
+COHORT_ASSIGNMENT_SQL = f"""
+WITH {_LINES}
+SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+FROM enriched_sales GROUP BY customer_id
+"""
+
+COHORT_ASSIGNMENT_BY_GENDER_SQL = f"""
+WITH {_LINES}
+SELECT customer_id, gender, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+FROM enriched_sales GROUP BY customer_id, gender
+"""
+
+COHORT_SIZES_SQL = f"""
+SELECT start_month, 'gender' AS gender_scope, gender, COUNT(DISTINCT customer_id) AS customers
+FROM ({COHORT_ASSIGNMENT_BY_GENDER_SQL}) GROUP BY start_month, gender
+UNION ALL
+SELECT start_month, 'all', NULL, COUNT(DISTINCT customer_id)
+FROM ({COHORT_ASSIGNMENT_SQL}) GROUP BY start_month
+"""
+
+RETENTION_RATES_SQL = f"""
+SELECT cohorts_month, gender, CAST(k AS INTEGER) AS month_offset, number_of_customers AS cohort_customers,
+       [month_0, month1, month2, month3, month4, month5, month6, month7, month8, month9, month10, month11][k + 1]
+         AS active_customers,
+       CAST([month_0, month1, month2, month3, month4, month5, month6, month7, month8, month9, month10, month11][k + 1]
+            AS DOUBLE) / number_of_customers AS retention_rate
+FROM ({COHORT_RETENTION_SQL}) CROSS JOIN range(12) AS t(k)
+WHERE cohorts_month IS NOT NULL
+"""
+
+CUMULATIVE_CLV_BY_GENDER_SQL = f"""
+WITH cells AS (
+  SELECT gender, cohorts_month, CAST(k AS INTEGER) AS month_offset, nr_of_customers AS cohort_customers,
+         COALESCE([month_0, month1, month_2, month_3, month_4, month_5, month_6, month_7, month_8, month_9,
+                   month_10, month_11][k + 1], 0) AS month_value
+  FROM ({COHORT_CLV_BY_GENDER_SQL}) CROSS JOIN range(12) AS t(k)
+  WHERE cohorts_month IS NOT NULL)
+SELECT *, SUM(month_value) OVER (PARTITION BY gender, cohorts_month ORDER BY month_offset) AS cumulative_value
+FROM cells
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH {_LINES},
+starts AS (SELECT customer_id, CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month
+           FROM enriched_sales GROUP BY customer_id HAVING MIN(transaction_date) IS NOT NULL),
+orders AS (SELECT customer_id, unique_transaction_id, MIN(transaction_date) AS order_date
+           FROM enriched_sales WHERE unique_transaction_id IS NOT NULL GROUP BY 1, 2),
+per_customer AS (
+  SELECT customer_id, COUNT(*) AS orders,
+         list_sort(list_distinct(list(order_date))) AS dates
+  FROM orders GROUP BY customer_id),
+joined AS (
+  SELECT s.start_month, s.customer_id, COALESCE(p.orders, 0) AS orders,
+         CASE WHEN len(p.dates) >= 2 THEN p.dates[2] - p.dates[1] ELSE 0 END AS to_second
+  FROM starts s LEFT JOIN per_customer p USING (customer_id))
+SELECT start_month, COUNT(*) AS customers, COUNT(*) FILTER (WHERE orders >= 2) AS repeat_customers,
+       CAST(COUNT(*) FILTER (WHERE orders >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate,
+       quantile_disc(to_second, 0.5) FILTER (WHERE orders >= 2) AS median_days_to_second
+FROM joined GROUP BY start_month
+"""
+
+INTER_PURCHASE_DAYS_SQL = f"""
+WITH {_LINES},
+days AS (SELECT DISTINCT customer_id, transaction_date FROM enriched_sales WHERE transaction_date IS NOT NULL),
+gaps AS (SELECT customer_id,
+                transaction_date - LAG(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date) AS g
+         FROM days),
+stats AS (SELECT customer_id, COUNT(*) AS purchase_days, COUNT(g) AS gaps, AVG(g) AS mean_gap, MAX(g) AS max_gap
+          FROM gaps GROUP BY customer_id)
+SELECT c.customer_id, COALESCE(purchase_days, 0) AS purchase_days, COALESCE(gaps, 0) AS gaps,
+       CAST(mean_gap AS DOUBLE) AS mean_gap_days, max_gap AS max_gap_days
+FROM (SELECT DISTINCT customer_id FROM enriched_sales) c LEFT JOIN stats USING (customer_id)
+"""
