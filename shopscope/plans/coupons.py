@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import TOTAL, discount_amount, is_discounted
-from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, ENRICHED_WITH_DISCOUNT_SQL, enriched_lines
 from shopscope.session import tune
 from shopscope.sources.tables import read_table
 
@@ -61,14 +61,11 @@ def coupon_calendar_conflicts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # Reference SQL of the coupon reports over views of the four raw tables; each
 # statement says what the job of the same name returns.
-_PRICED_WITH_PCT = ENRICHED_SALES_SQL.replace(
-    "d.coupon_code, t.gst, c.gender, c.location", "d.coupon_code, t.gst, c.gender, c.location, d.discount_pct"
-)
 
 COUPON_EFFECTIVENESS_SQL = f"""
 WITH lines AS (
   SELECT *, (coupon_status IS NULL OR coupon_status = 'Used') AS used
-  FROM ({_PRICED_WITH_PCT}) WHERE coupon_code IS NOT NULL)
+  FROM ({ENRICHED_WITH_DISCOUNT_SQL}) WHERE coupon_code IS NOT NULL)
 SELECT coupon_code, COUNT(*) AS lines, COUNT(*) FILTER (WHERE used) AS used_lines,
        CAST(COUNT(*) FILTER (WHERE used) AS DOUBLE) / COUNT(*) AS use_rate,
        CAST(SUM(invoice_value) FILTER (WHERE used) AS DECIMAL(38, 2)) AS revenue,

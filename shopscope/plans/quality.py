@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import is_discounted
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.sales import ENRICHED_WITH_DISCOUNT_SQL, enriched_lines
 from shopscope.session import tune
 from shopscope.sources.schemas import SALES_COLUMNS
 from shopscope.sources.tables import load_tables, read_table
@@ -227,3 +227,45 @@ def column_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
         column_profile(t.customers_data, "customers_data"),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL of the data-quality reports over views of the four raw
+# tables; each statement says what the job of the same name returns.
+ORPHAN_SALES_LINES_SQL = """
+SELECT s.*, CASE WHEN s.customer_id IS NULL THEN 'null customer' ELSE 'unknown customer' END AS reason
+FROM online_sales s
+WHERE s.customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM customers_data c WHERE c.customer_id = s.customer_id)
+"""
+
+UNPRICED_LINES_SQL = f"""
+SELECT product_category,
+       CASE WHEN gst IS NULL THEN 'no tax rate'
+            WHEN coupon_code IS NOT NULL AND (coupon_status IS NULL OR coupon_status = 'Used')
+                 AND discount_pct IS NULL THEN 'no discount percent'
+            WHEN quantity IS NULL THEN 'missing quantity'
+            WHEN avg_price IS NULL THEN 'missing price'
+            WHEN delivery_charges IS NULL THEN 'missing delivery' END AS cause,
+       COUNT(*) AS lines
+FROM ({ENRICHED_WITH_DISCOUNT_SQL}) WHERE invoice_value IS NULL GROUP BY 1, 2
+"""
+
+LATE_ARRIVING_LINES_SQL = """
+WITH delays AS (
+  SELECT *, CAST(floor((epoch(ingested_at) - epoch(CAST(transaction_date AS TIMESTAMP))) / 86400) AS BIGINT) AS d
+  FROM online_sales WHERE transaction_date IS NOT NULL)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       CASE WHEN d <= 7 THEN '3-7' WHEN d <= 30 THEN '8-30' ELSE '31+' END AS delay_band,
+       COUNT(*) AS lines,
+       COUNT(DISTINCT CAST(customer_id AS VARCHAR) || '-' || CAST(transaction_id AS VARCHAR)) AS orders
+FROM delays WHERE d > 2 GROUP BY 1, 2
+"""
+
+SKU_DESCRIPTION_CONFLICTS_SQL = """
+WITH described AS (SELECT * FROM online_sales WHERE product_description IS NOT NULL)
+SELECT 'sku' AS kind, product_sku AS value, COUNT(DISTINCT product_description) AS variants, COUNT(*) AS lines
+FROM described GROUP BY product_sku HAVING COUNT(DISTINCT product_description) > 1
+UNION ALL
+SELECT 'description', product_description, COUNT(DISTINCT product_sku), COUNT(*)
+FROM described GROUP BY product_description HAVING COUNT(DISTINCT product_sku) > 1
+"""

@@ -374,3 +374,51 @@ RFM_SEGMENTED_SALES_SQL = f"""
 WITH {_LINES}, seg AS ({CUSTOMER_SEGMENTS_SQL})
 SELECT e.*, seg.customer_segment FROM enriched_sales e JOIN seg USING (customer_id)
 """
+
+SEGMENT_PROFILE_SQL = f"""
+WITH rec AS ({RFM_RECENCY_SQL}), seg AS ({CUSTOMER_SEGMENTS_SQL})
+SELECT customer_segment, COUNT(*) AS customers,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share_of_customers,
+       CAST(SUM(monetary) AS DECIMAL(38, 2)) AS revenue,
+       CAST(AVG(recency) AS DOUBLE) AS avg_recency, CAST(AVG(frequency) AS DOUBLE) AS avg_frequency,
+       CAST(AVG(monetary) AS DOUBLE) AS avg_monetary
+FROM rec JOIN seg USING (customer_id) GROUP BY customer_segment
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH sc AS ({RFM_SCORES_SQL}), seg AS ({CUSTOMER_SEGMENTS_SQL})
+SELECT ROW_NUMBER() OVER (ORDER BY monetary DESC, customer_id) AS position, customer_id, monetary, frequency,
+       recency, customer_segment
+FROM sc JOIN seg USING (customer_id) WHERE monetary IS NOT NULL
+QUALIFY position <= 100
+"""
+
+SEGMENT_BY_LOCATION_SQL = f"""
+WITH {_LINES}, pairs AS (SELECT DISTINCT customer_id, location FROM enriched_sales),
+seg AS ({CUSTOMER_SEGMENTS_SQL}), rec AS ({RFM_RECENCY_SQL})
+SELECT location, customer_segment, COUNT(DISTINCT customer_id) AS customers,
+       CAST(SUM(monetary) AS DECIMAL(38, 2)) AS monetary
+FROM pairs JOIN seg USING (customer_id) JOIN rec USING (customer_id) GROUP BY 1, 2
+"""
+
+_HALF = "enriched_sales AS (SELECT * FROM ({lines}) WHERE transaction_date BETWEEN DATE '{first}' AND DATE '{last}')"
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH h1 AS ({CUSTOMER_SEGMENTS_SQL.replace(_LINES, _HALF.format(lines=ENRICHED_SALES_SQL, first="2019-01-01", last="2019-06-30"))}),
+h2 AS ({CUSTOMER_SEGMENTS_SQL.replace(_LINES, _HALF.format(lines=ENRICHED_SALES_SQL, first="2019-07-01", last="2019-12-31"))})
+SELECT h1.customer_segment AS segment_h1, h2.customer_segment AS segment_h2, COUNT(*) AS customers
+FROM h1 FULL JOIN h2 ON h1.customer_id = h2.customer_id GROUP BY 1, 2
+"""
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = f"""
+WITH fm AS ({RFM_FREQUENCY_MONETARY_SQL}),
+ranked AS (
+  SELECT monetary, ROW_NUMBER() OVER (ORDER BY monetary DESC, customer_id) AS i, COUNT(*) OVER () AS n,
+         SUM(monetary) OVER () AS total
+  FROM fm WHERE monetary > 0),
+fractions(top_fraction) AS (VALUES (0.01), (0.10), (0.20))
+SELECT CAST(top_fraction AS DOUBLE) AS top_fraction, CAST(CEIL(top_fraction * n) AS BIGINT) AS customers,
+       CAST(SUM(monetary) AS DECIMAL(38, 2)) AS revenue,
+       CAST(SUM(monetary) AS DOUBLE) / CAST(MAX(total) AS DOUBLE) AS revenue_share
+FROM ranked, fractions WHERE i <= CEIL(top_fraction * n) GROUP BY top_fraction, n
+"""

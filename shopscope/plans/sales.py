@@ -107,3 +107,9 @@ LEFT JOIN tax_amount t ON s.product_category = t.product_category
 LEFT JOIN discount_coupon d
   ON strftime(s.transaction_date, '%b') = d.month AND s.product_category = d.product_category
 """
+
+# The priced lines with the matched coupon's discount percentage as a last
+# column, as enriched_lines(..., keep_discount_pct=True) returns them.
+ENRICHED_WITH_DISCOUNT_SQL = ENRICHED_SALES_SQL.replace(
+    "d.coupon_code, t.gst, c.gender, c.location", "d.coupon_code, t.gst, c.gender, c.location, d.discount_pct"
+)
