@@ -84,3 +84,11 @@ SELECT month, product_category, coupon_status, lines,
        CAST(lines AS DOUBLE) / SUM(lines) OVER (PARTITION BY month, product_category) AS share
 FROM counted
 """
+
+COUPON_CALENDAR_CONFLICTS_SQL = """
+SELECT month, product_category, COUNT(*) AS coupons,
+       COUNT(*) FILTER (WHERE coupon_code IS NULL) AS null_codes,
+       COUNT(*) FILTER (WHERE discount_pct IS NULL) AS null_percents
+FROM discount_coupon GROUP BY month, product_category
+HAVING COUNT(*) > 1 OR COUNT(*) FILTER (WHERE coupon_code IS NULL OR discount_pct IS NULL) > 0
+"""

@@ -269,3 +269,43 @@ UNION ALL
 SELECT 'description', product_description, COUNT(DISTINCT product_sku), COUNT(*)
 FROM described GROUP BY product_description HAVING COUNT(DISTINCT product_sku) > 1
 """
+
+_IDENTITY = (
+    "customer_id, transaction_id, transaction_date, product_sku, product_description, product_category, "
+    "quantity, avg_price, delivery_charges, coupon_status"
+)
+
+DUPLICATE_SALES_LINES_SQL = f"""
+SELECT {_IDENTITY}, MIN(ingested_at) AS ingested_at, COUNT(*) AS copies,
+       COUNT(DISTINCT ingested_at) AS distinct_arrivals, MIN(ingested_at) AS first_ingested_at,
+       MAX(ingested_at) AS last_ingested_at
+FROM online_sales GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+DEDUPE_SALES_LINES_SQL = f"""
+SELECT {_IDENTITY}, MIN(ingested_at) AS ingested_at, COUNT(*) AS copies
+FROM online_sales GROUP BY ALL
+"""
+
+CUSTOMER_KEY_CONFLICTS_SQL = """
+SELECT customer_id, COUNT(*) AS rows,
+       COUNT(DISTINCT {'g': gender, 'l': location, 't': tenure_months}) AS distinct_rows,
+       COUNT(DISTINCT gender) AS genders, COUNT(DISTINCT location) AS locations
+FROM customers_data GROUP BY customer_id HAVING COUNT(*) > 1
+"""
+
+TEXT_VARIANT_PROFILE_SQL = """
+WITH raw AS (
+  SELECT 'online_sales.coupon_status' AS column_name, coupon_status AS raw_value, COUNT(*) AS rows
+  FROM online_sales WHERE coupon_status IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'online_sales.product_category', product_category, COUNT(*)
+  FROM online_sales WHERE product_category IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'customers_data.gender', gender, COUNT(*) FROM customers_data WHERE gender IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'customers_data.location', location, COUNT(*) FROM customers_data WHERE location IS NOT NULL GROUP BY 2),
+normal AS (SELECT *, lower(regexp_replace(raw_value, '^\\s+|\\s+$', '', 'g')) AS normal FROM raw)
+SELECT column_name, raw_value, normal, rows FROM normal
+QUALIFY COUNT(*) OVER (PARTITION BY column_name, normal) > 1
+"""

@@ -422,3 +422,17 @@ SELECT CAST(top_fraction AS DOUBLE) AS top_fraction, CAST(CEIL(top_fraction * n)
        CAST(SUM(monetary) AS DOUBLE) / CAST(MAX(total) AS DOUBLE) AS revenue_share
 FROM ranked, fractions WHERE i <= CEIL(top_fraction * n) GROUP BY top_fraction, n
 """
+
+CUSTOMER_360_SQL = f"""
+WITH {_LINES},
+attrs AS (
+  SELECT customer_id, MIN(gender) AS gender, MIN(location) AS location,
+         COUNT(DISTINCT {{'g': gender, 'l': location}}) AS customer_rows, COUNT(*) AS lines,
+         CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS start_month,
+         MAX(transaction_date) AS last_purchase_date
+  FROM enriched_sales GROUP BY customer_id),
+sc AS ({RFM_SCORES_SQL}), seg AS ({CUSTOMER_SEGMENTS_SQL})
+SELECT customer_id, gender, location, customer_rows, start_month, last_purchase_date, frequency, monetary,
+       recency, r_score, fm_score, customer_segment, lines
+FROM sc JOIN attrs USING (customer_id) JOIN seg USING (customer_id)
+"""
