@@ -17,7 +17,7 @@ from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import is_discounted
 from shopscope.plans.sales import ENRICHED_WITH_DISCOUNT_SQL, enriched_lines
 from shopscope.session import tune
-from shopscope.sources.schemas import SALES_COLUMNS
+from shopscope.sources.schemas import SCHEMAS, SALES_COLUMNS
 from shopscope.sources.tables import load_tables, read_table
 
 LINE_IDENTITY = [c for c in SALES_COLUMNS if c != "ingested_at"]
@@ -309,3 +309,10 @@ normal AS (SELECT *, lower(regexp_replace(raw_value, '^\\s+|\\s+$', '', 'g')) AS
 SELECT column_name, raw_value, normal, rows FROM normal
 QUALIFY COUNT(*) OVER (PARTITION BY column_name, normal) > 1
 """
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT(*) AS rows, "
+    f"COUNT(*) - COUNT({field.name}) AS nulls, COUNT(DISTINCT {field.name}) AS distinct_values FROM {table}"
+    for table, schema in SCHEMAS.items()
+    for field in schema.fields
+)
