@@ -13,6 +13,7 @@ from shopscope.sources.schemas import CUSTOMERS_DATA, ONLINE_SALES
 from shopscope.sources.sinks import publish, read_published
 from shopscope.sources.tables import read_table
 
+
 def sales_checks() -> list[tuple[str, Column]]:
     """Checks on order lines, in the order they apply; a rejected row carries
     the reason of the first check it fails."""
@@ -81,3 +82,28 @@ def ingest_customers_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "ingest")
     ingest(spark, data_dir, "customers_data", out)
     return read_published(spark, f"{out}/customers_data")
+
+
+# Reference SQL over views of the raw tables: what each ingest job accepts,
+# and the reason each quarantined row carries.
+INGEST_ONLINE_SALES_SQL = """
+SELECT * FROM online_sales
+WHERE customer_id IS NOT NULL AND transaction_id IS NOT NULL AND transaction_date IS NOT NULL
+  AND quantity IS NOT NULL AND avg_price IS NOT NULL AND quantity > 0
+"""
+
+ONLINE_SALES_QUARANTINE_SQL = """
+SELECT *, CASE WHEN customer_id IS NULL THEN 'missing customer_id'
+               WHEN transaction_id IS NULL THEN 'missing transaction_id'
+               WHEN transaction_date IS NULL THEN 'missing transaction_date'
+               WHEN quantity IS NULL THEN 'missing quantity'
+               WHEN avg_price IS NULL THEN 'missing avg_price'
+               ELSE 'quantity not above 0' END AS reason
+FROM online_sales
+WHERE customer_id IS NULL OR transaction_id IS NULL OR transaction_date IS NULL
+   OR quantity IS NULL OR avg_price IS NULL OR quantity <= 0
+"""
+
+INGEST_CUSTOMERS_DATA_SQL = """
+SELECT * FROM customers_data WHERE customer_id IS NOT NULL
+"""
