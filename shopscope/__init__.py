@@ -7,3 +7,11 @@ Subpackages:
   plans      - the analyses: priced lines, RFM, cohorts, baskets, reports, checks
   streaming  - incremental and streaming versions of the core analyses
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks are sent with their code, so executors need
+# Python, numpy and pyarrow but no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,18 +3,33 @@
 Spark re-runs the whole lineage of a DataFrame for every branch of a plan
 that uses it. A per-customer table feeding cut points, scores and a join back
 onto the order lines would otherwise rescan and re-join the fact table for
-each branch. Checkpointing it to the cluster's shared checkpoint folder runs
-that work once; the written files also survive the loss of any executor.
+each branch. Written as Parquet below the cluster's shared checkpoint folder,
+the work runs once, later reads take only the columns they need, and the files
+survive the loss of any executor.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shopscope.session import checkpoint_root
+from shopscope.session import new_work_dir
 
+# Spark then deletes the shuffle files of the write when it ends, so a job of
+# many steps holds the shuffles of one step at a time on the executors' disks.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def materialize(df: DataFrame) -> DataFrame:
-    """df written below the session's checkpoint folder and read back, lineage cut."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """df written as Parquet in a new folder below the checkpoint root, and read back."""
+    spark = df.sparkSession
+    folder = new_work_dir(spark, name)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -62,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         # A single-machine session may keep its work in a folder of its own;
         # on a cluster a machine-local folder would be lost with its executor.
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="shopscope-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
@@ -74,13 +74,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/shopscope/{name}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme, for the few places that need a plain path."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> str:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
