@@ -23,3 +23,21 @@ from pyspark.sql import functions as F
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast hint for a global aggregate, which has exactly one row."""
     return F.broadcast(df)
+
+
+SALTS = 16
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner", salts: int = SALTS) -> DataFrame:
+    """rows joined to a narrow lookup with unique keys, where one key may hold a large part of all rows.
+
+    Rows of one key are dealt over several tasks by a salt, and every lookup
+    row is repeated once per salt. The salt is a hash of the columns spread_by,
+    which should differ between rows of one key; a task that runs again deals
+    its rows the same way. The salt also keeps a following aggregation by the
+    same keys from reusing this partitioning, so that it combines rows before
+    its own shuffle.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
