@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.llm.tables import corpus_table
+from shopscope.operators.joins import join_spread
 from shopscope.operators.materialize import materialize
 
 PREFIX_CHARS = 200
@@ -51,9 +52,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     shared_size = signs.groupBy("size").count().where("count > 1").select("size")
     shared_prefix = (
-        signs.join(shared_size, "size", "left_semi").groupBy("size", "prefix").count().where("count > 1").select("size", "prefix")
+        join_spread(signs, shared_size, ["size"], ["id"], "left_semi").groupBy("size", "prefix").count().where("count > 1").select("size", "prefix")
     )
-    open_rows = signs.join(shared_prefix, ["size", "prefix"], "left_semi").select("id")
+    open_rows = join_spread(signs, shared_prefix, ["size", "prefix"], ["id"], "left_semi").select("id")
 
     # The texts pass by the small table of open ids; they are neither sorted nor kept.
     hashed = materialize(
@@ -63,7 +64,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "text_hashes",
     )
     groups = hashed.groupBy("hash").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    copies = hashed.join(groups, "hash").select("id", "keep_id", "group_size")
+    copies = join_spread(hashed, groups, ["hash"], ["id"]).select("id", "keep_id", "group_size")
     return signs.select("id").join(copies, "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("keep_id", "id").alias("keep_id"),

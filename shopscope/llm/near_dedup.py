@@ -10,12 +10,13 @@ stops once its next arrival comes later than the latest of the document's
 registers, so most shingles cost one arrival.
 
 Linking. Documents with the same words are collapsed first. Those that agree
-in a whole band of registers are candidates. A large group would make a
-quadratic number of candidate pairs, so each band first compares its members
-with one hub only, the member that shares bands with most documents. Members
-that this leaves apart are then compared with all others of their band that
-are not yet in the same class. Every link is verified: the full sets of shingles
-must have a Jaccard similarity of at least 0.8.
+in a whole band of registers form a group of candidates. Each group is first
+compared with one hub only, the member that shares groups with most documents;
+this joins most of a large group of copies in linear time. Members that this
+leaves in other classes are then compared with the rest of their group, block
+by block inside the tasks, and only links that join two classes leave a task.
+Every link is verified: the full sets of shingles must have a Jaccard
+similarity of at least 0.8.
 
 A text of fewer than five words is one shingle. A text without words, or null,
 is in a class of its own.
@@ -34,6 +35,7 @@ from shopscope.llm.components import connected_components
 from shopscope.llm.packed import lists_of
 from shopscope.llm.tables import corpus_table
 from shopscope.llm.words import mix, slices, window_hashes, word_hashes
+from shopscope.operators.joins import join_spread
 from shopscope.operators.materialize import materialize
 
 SHINGLE_WORDS = 5
@@ -41,6 +43,8 @@ SIMILARITY = 0.8
 # With 32 bands of 6 registers, a pair at the threshold is missed once in 17,000.
 BANDS = 32
 ROWS = 6
+# Members of a group that one task compares with as many others.
+BLOCK = 1000
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,11 +92,8 @@ def weights_of(counts: np.ndarray) -> np.ndarray:
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of common elements of two ascending arrays of distinct elements."""
-    if not len(a) or not len(b):
-        return 0.0
-    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    common = int(np.count_nonzero(b[at] == a))
+    """Share of common elements of two non-empty ascending arrays of distinct elements."""
+    common = int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
     return common / (len(a) + len(b) - common)
 
 
@@ -117,24 +118,94 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in slices(batch, "text"):
             bounds, found, _, _ = shingles(part.column("text"), SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays([part.column("id"), lists_of(found.view(np.int64), bounds)], names=["id", "shingles"])
+            # The upper half of a hash tells the shingles of two documents apart, and keeps their order.
+            half = (found >> np.uint64(32)).astype(np.uint32) ^ np.uint32(1 << 31)
+            yield pa.RecordBatch.from_arrays([part.column("id"), lists_of(half.view(np.int32), bounds)], names=["id", "shingles"])
 
 
-def _verify(threshold: float):
+def _similar(threshold: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = zip(batch.column("shingles_a"), batch.column("shingles_b"))
-            similar = [jaccard(a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)) >= threshold for a, b in sets]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            keep = [jaccard(a.values.to_numpy(), b.values.to_numpy()) >= threshold for a, b in sets]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
 
 
-def _links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of the candidate pairs (a, b) whose shingle sets are similar enough."""
-    left = sets.toDF("a", "shingles_a")
-    right = sets.toDF("b", "shingles_b")
-    return pairs.join(right, "b").join(left, "a").mapInArrow(_verify(threshold), "a long, b long")
+def joining_links(sets: pa.ListArray, labels: np.ndarray, ask: np.ndarray, answer: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between a member in `ask` and one in `answer` that join two classes, at most one per joined class."""
+    bounds = np.append(0, np.cumsum(sets.value_lengths().to_numpy()))
+    elements = sets.flatten().to_numpy()
+    sizes, labels, links = np.diff(bounds), labels.copy(), []
+    order = np.argsort(elements, kind="stable")
+    ordered, owner = elements[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    for a in np.flatnonzero(ask):
+        own = elements[bounds[a] : bounds[a + 1]]
+        low, high = np.searchsorted(ordered, own, "left"), np.searchsorted(ordered, own, "right")
+        count = high - low
+        at = np.arange(count.sum()) + np.repeat(low - np.append(0, np.cumsum(count)[:-1]), count)
+        common = np.bincount(owner[at], minlength=len(sizes))
+        near = np.flatnonzero((common >= threshold * (sizes + sizes[a] - common)) & answer & (labels != labels[a]))
+        for b in near:
+            if labels[b] != labels[a]:
+                links.append((int(a), int(b)))
+                labels[labels == labels[b]] = labels[a]
+    return links
+
+
+def _compare_blocks(threshold: float):
+    """Over rows sorted by (band, low, high): compare each such pair of blocks of a band."""
+
+    def compare(group: pa.RecordBatch) -> pa.RecordBatch:
+        ids, labels = group.column("id").to_numpy(), group.column("label").to_numpy()
+        apart, block = labels != group.column("main").to_numpy(), group.column("block").to_numpy()
+        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        links = joining_links(group.column("shingles"), labels, apart & (block == low), block == high, threshold)
+        if low != high:
+            links += joining_links(group.column("shingles"), labels, apart & (block == high), block == low, threshold)
+        return pa.RecordBatch.from_pydict({"a": ids[[x for x, _ in links]], "b": ids[[y for _, y in links]]}) if links else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            keys = np.stack([rows.column(c).to_numpy() for c in ("band", "low", "high")])
+            cuts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                yield from filter(None, [compare(rows.slice(a, b - a))])
+            rest = rows.slice(cuts[-1])
+        if rest is not None and len(rest):
+            yield from filter(None, [compare(rest)])
+
+    return run
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
+    """rows with the class of the document in the given column; a document without links is its own class."""
+    found = labels.select(F.col("id").alias(column), F.col("label").alias(name))
+    return rows.join(found, column, "left").withColumn(name, F.coalesce(name, column))
+
+
+def _link_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(id, label) of all documents with links, from candidate groups members(band, id)."""
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    reach = members.join(sizes, "band").groupBy("id").agg(F.sum("size").alias("reach"))
+    hubs = materialize(members.join(reach, "id").groupBy("band").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"), F.count(F.lit(1)).alias("size")), "hubs")
+    pairs = members.join(hubs, "band").select(F.col("id").alias("a"), F.col("hub").alias("b")).where("a <> b").distinct()
+    both = pairs.join(sets.toDF("b", "shingles_b"), "b").join(sets.toDF("a", "shingles_a"), "a")
+    links = materialize(both.mapInArrow(_similar(threshold), "a long, b long"), "links")
+    labels = connected_components(links)
+
+    placed = _labelled(members, labels, "id", "label")
+    split = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+    main = _labelled(hubs.join(split, "band", "left_semi"), labels, "hub", "main").select("band", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    blocks = placed.join(main, "band").withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    other = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keys = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    rows = other.select("band", *keys, "block", "id", "label", "main").join(sets, "id").repartition("band", "low", "high")
+    more = rows.sortWithinPartitions("band", "low", "high").mapInArrow(_compare_blocks(threshold), "a long, b long")
+    return connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -147,35 +218,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = materialize(texts.mapInArrow(_sketch, "id long, words long, bands array<long>"), "sketches")
     distinct = sketches.where("words is not null").groupBy("words").agg(F.min("id").alias("id"))
     banded = sketches.join(distinct.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = materialize(banded.join(shared, "band"), "band_members")
-
-    reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
-    hubs = members.join(reach, "id").groupBy("band").agg(F.max(F.struct("reach", F.col("id").alias("hub"))).alias("top"))
-    to_hub = members.join(hubs.select("band", "top.hub"), "band").where("id <> hub")
-    pairs = materialize(to_hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), "hub_pairs")
-
-    wanted = members.select("id").distinct()
-    sets = materialize(
-        texts.join(wanted.hint("shuffle_hash"), "id").mapInArrow(_shingle_sets, "id long, shingles array<long>"), "shingle_sets"
-    )
-    links = materialize(_links(pairs, sets, similarity), "links")
-    labels = connected_components(links)
-
-    # Bands whose members are not all in one class yet: compare those outside the hub's class with all others.
-    placed = members.join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
-    split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("band")
-    open_members = placed.join(split, "band")
-    hub_label = hubs.select("band", F.col("top.hub").alias("id")).join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("main"))
-    apart = open_members.join(hub_label.select("band", "main"), "band").where("label <> main").select("band", F.col("id").alias("a"), F.col("label").alias("label_a"))
-    others = open_members.select("band", F.col("id").alias("b"), F.col("label").alias("label_b"))
-    crossing = apart.join(others, "band").where("label_a <> label_b")
-    rest = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    more = _links(materialize(rest, "crossing_pairs"), sets, similarity)
-    labels = connected_components(links.union(more))
+    shared = banded.groupBy("band").count().where("count > 1").select("band")
+    members = materialize(banded.join(shared, "band"), "candidate_groups")
+    wanted = members.select("id").distinct().hint("shuffle_hash")
+    sets = materialize(texts.join(wanted, "id").select("id", "text").mapInArrow(_shingle_sets, "id long, shingles array<int>"), "shingle_sets")
+    labels = _link_groups(members, sets, similarity)
 
     classes = distinct.join(labels, "id", "left").select("words", F.coalesce("label", "id").alias("class_id"))
-    return sketches.join(classes, "words", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
+    return join_spread(sketches.select("id", "words"), classes, ["words"], ["id"], "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 A row per entry would cost more than the entry itself. Entries are therefore
 sorted into buckets inside the task and leave it as one row per bucket, with
 one array per column. Each bucket is then one group of a grouped Arrow
-function. Buckets are hash ranges, and there are as many as the session has
-shuffle partitions, times a factor, so that their size stays the same as data
-and cluster grow.
+function. There are as many buckets as the session has shuffle partitions, so
+their size stays the same as data and partitions grow together.
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-BUCKETS_PER_PARTITION = 4
-
-
 def bucket_count(spark: SparkSession) -> int:
-    return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
