@@ -34,12 +34,20 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(p)
 
 
-def _run_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray, base: int) -> np.ndarray:
-    """Hash of values[first:last] for every pair of bounds."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers(base, len(values))[:-1], out=sums[1:])
-    back = _powers(pow(base, -1, 1 << 64), len(values))
-    return mix((sums[last] - sums[first]) * back[first] + (last - first).astype(np.uint64))
+class RunHasher:
+    """Hashes of runs values[first:last] of an array, for any number of bounds."""
+
+    def __init__(self, values: np.ndarray, base: int):
+        self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * _powers(base, len(values))[:-1], out=self._sums[1:])
+        self._back = _powers(pow(base, -1, 1 << 64), len(values))
+
+    def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return mix((self._sums[last] - self._sums[first]) * self._back[first] + (last - first).astype(np.uint64))
+
+
+def byte_hasher(raw: np.ndarray) -> RunHasher:
+    return RunHasher(raw.astype(np.uint64) + np.uint64(1), _BYTE_BASE)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,12 +74,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text in order, and the index of each text's first word."""
     raw, bounds = text_bytes(texts)
     starts, ends, first = word_bounds(raw, bounds)
-    return _run_hashes(raw.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE), first
+    return byte_hasher(raw)(starts, ends), first
 
 
 def window_hashes(words: np.ndarray, starts: np.ndarray, length) -> np.ndarray:
     """Hash of the `length` words from each start; length may differ per start."""
-    return _run_hashes(words, starts, starts + length, _WORD_BASE)
+    return RunHasher(words, _WORD_BASE)(starts, starts + length)
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
