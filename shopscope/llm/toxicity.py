@@ -29,7 +29,7 @@ from shopscope.llm import gru
 from shopscope.llm.tables import corpus_table
 from shopscope.llm.words import byte_hasher, slices, text_bytes, word_bounds
 
-TRAINING_DOCS = 8000
+TRAINING_DOCS = 6000
 WINDOW_WORDS = 32
 STRIDE = 24
 HIDDEN = 8
@@ -48,8 +48,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def word_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_inputs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Table slots of every word's inputs (words, channels), and the index of each text's first word."""
+    parts = [_slice_inputs(part.column("text")) for part in slices(batch, "text")]
+    sizes = np.concatenate([np.zeros(1, np.int64), *[np.diff(first) for _, first in parts]])
+    return np.concatenate([np.zeros((0, 1 + len(BEGINNINGS) + len(ENDINGS)), np.int32), *[slots for slots, _ in parts]]), np.cumsum(sizes)
+
+
+def _slice_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, bounds = text_bytes(texts)
     starts, ends, first = word_bounds(raw, bounds, SEPARATORS)
     hasher = byte_hasher(_LOWER[raw])
@@ -98,9 +104,10 @@ def _values(slots: np.ndarray, tables: np.ndarray) -> np.ndarray:
     return np.stack([table[slot] for table, slot in zip(tables, slots.T)], axis=1)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS) -> tuple[np.ndarray, dict]:
-    """Input tables and network weights from labelled texts."""
-    slots, first = word_inputs(texts)
+def train(sample: pa.RecordBatch, epochs: int = EPOCHS) -> tuple[np.ndarray, dict]:
+    """Input tables and network weights from a sample with columns text and toxic."""
+    toxic = sample.column("toxic").to_numpy() == 1
+    slots, first = word_inputs(sample)
     doc_of_word = np.repeat(np.arange(len(toxic)), np.diff(first))
     fold = np.arange(len(toxic)) % FOLDS
     values = np.zeros(slots.shape, np.float32)
@@ -113,6 +120,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS) -> tuple[np.
     # At first, a window counts by its single most telling word.
     strongest = np.maximum.reduceat(np.append(values.sum(axis=1), -np.inf), np.stack([start, end], 1).ravel())[::2] if len(start) else start
     for epoch in range(epochs):
+        optimiser.rate = 0.01 * (1 - epoch / epochs)
         score = strongest if epoch == 0 else _window_logits(values, start, end, weights)
         order = np.lexsort((-score, doc))
         top = order[np.unique(doc[order], return_index=True)[1]]
@@ -128,14 +136,16 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = EPOCHS) -> tuple[np.
     return _log_odds(slots, doc_of_word, toxic, np.ones(len(toxic), bool)), weights
 
 
-def score_texts(texts: pa.Array, model: tuple[np.ndarray, dict]) -> np.ndarray:
-    """Score from 0 to 1 of every text."""
+def score_texts(batch: pa.RecordBatch, model: tuple[np.ndarray, dict]) -> np.ndarray:
+    """Score from 0 to 1 of every text in the batch's column text."""
     tables, weights = model
-    slots, first = word_inputs(texts)
-    doc, start, end = windows(first)
-    scores = np.zeros(len(texts))
-    np.maximum.at(scores, doc, gru.sigmoid(_window_logits(_values(slots, tables), start, end, weights).astype(np.float64)))
-    return scores
+    scores = []
+    for part in slices(batch, "text"):
+        slots, first = word_inputs(part)
+        doc, start, end = windows(first)
+        scores.append(np.zeros(len(part)))
+        np.maximum.at(scores[-1], doc, gru.sigmoid(_window_logits(_values(slots, tables), start, end, weights).astype(np.float64)))
+    return np.concatenate([np.zeros(0), *scores])
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> tuple[np.ndarray, dict]:
@@ -144,12 +154,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS)
     Without any labelled document, every text scores near one half.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").toArrow().sort_by("doc_id")
-    return train(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
-
-
-def _scores(batch: pa.RecordBatch, model: tuple[np.ndarray, dict]) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *[score_texts(part.column("text"), model) for part in slices(batch, "text")]])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id").toArrow()
+    columns = sample.sort_by("doc_id").combine_chunks().select(["text", "toxic"])
+    return train(pa.RecordBatch.from_arrays([c.combine_chunks() for c in columns.columns], names=["text", "toxic"]))
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, dict]) -> DataFrame:
@@ -158,7 +165,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, dict]) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(batch, shared.value))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score_texts(batch, shared.value))], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
 
@@ -169,7 +176,7 @@ def without_toxic(docs: DataFrame, model: tuple[np.ndarray, dict], threshold: fl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_scores(batch, shared.value) < threshold))
+            yield batch.filter(pa.array(score_texts(batch, shared.value) < threshold))
 
     return docs.mapInArrow(run, docs.schema)
 
