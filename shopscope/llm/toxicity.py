@@ -29,7 +29,7 @@ from shopscope.llm import gru
 from shopscope.llm.tables import corpus_table
 from shopscope.llm.words import byte_hasher, slices, text_bytes, word_bounds
 
-TRAINING_DOCS = 6000
+TRAINING_DOCS = 4000
 WINDOW_WORDS = 32
 STRIDE = 24
 HIDDEN = 8
