@@ -75,8 +75,10 @@ def minimize(
     if not np.isfinite(f):
         raise ValueError("objective is not finite at the starting point")
     lengths = 0.5 ** np.arange(20)
+    converged = False
     for _ in range(max_iter):
         if np.max(np.abs(g)) < grad_tol:
+            converged = True
             break
         direction = -hessian_inv @ g
         if direction @ g >= 0:
@@ -91,6 +93,8 @@ def minimize(
         elif values.min() < f:
             s = lengths[int(np.argmin(values))]
         else:
+            # No step lowers a value that is already exact to rounding.
+            converged = np.max(np.abs(g)) < 1e-3 * max(1.0, abs(f))
             break
         x_new = np.clip(x + s * direction, -LIMIT, LIMIT)
         f_new, g_new = value_and_grad(x_new)
@@ -105,4 +109,6 @@ def minimize(
         x, f, g = x_new, f_new, g_new
         if converged:
             break
+    if not converged:
+        raise RuntimeError(f"the fit did not converge in {max_iter} steps; last gradient {g.tolist()}")
     return x

@@ -188,9 +188,3 @@ def approx_quantiles(
             for j, p in enumerate(probs)
         ]
     )
-
-
-def rank_bound(n: int, p: float, slack: float = 0.01) -> tuple[float, float]:
-    """Positions a sketch cut may occupy: |i - p n| <= slack n + 1."""
-    return (p * n - slack * n - 1, p * n + slack * n + 1)
-

@@ -1,14 +1,14 @@
 """Bounded-memory estimates: distinct customers, invoice percentiles and
 frequent products.
 
-Each estimate keeps a fixed-size summary per group and task (a HyperLogLog++
-register set, a quantile sketch, or a Misra-Gries counter table), merged
-across tasks, so memory does not grow with the number of rows.
+Each estimate keeps a fixed-size sketch per group and task, merged across tasks,
+so memory does not grow with the number of rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,28 +17,14 @@ from shopscope.plans.sales import enriched_lines
 from shopscope.session import tune
 from shopscope.sources.tables import read_table
 
-# Groups whose sketch estimate is at most this many customers are recounted
-# exactly, so small counts carry no estimation error.
-EXACT_BELOW = 200
+# Hash entries per sketch, as a power of two: exact up to that many customers, within about 1% beyond.
+SKETCH_BITS = 15
 
 
-def approx_distinct_customers_by_month(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    dated = lines.where(F.col("transaction_date").isNotNull()).select(
-        month_start("transaction_date").alias("month"), "product_category", "customer_id"
-    )
-    keys = ["month", "product_category"]
-    estimate = dated.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
-    small = estimate.where(F.col("customers") <= EXACT_BELOW).select(*keys)
-    exact_small = (
-        dated.join(small, keys, "left_semi")
-        .select(*keys, "customer_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimate.join(exact_small, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("customers")).cast("long").alias("customers")
-    )
+def approx_distinct_customers_by_month(lines: DataFrame) -> DataFrame:
+    dated = lines.where(F.col("transaction_date").isNotNull())
+    customers = F.expr(f"theta_sketch_estimate(theta_sketch_agg(customer_id, {SKETCH_BITS}))")
+    return dated.groupBy(month_start("transaction_date").alias("month"), "product_category").agg(customers.cast("long").alias("customers"))
 
 
 def approx_invoice_quantiles_by_category(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -53,65 +39,16 @@ def approx_invoice_quantiles_by_category(lines: DataFrame, accuracy: int = 10_00
     )
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Mergeable Misra-Gries summary of `column`: at most k (value, count) rows.
-
-    Each task summarises its rows batch by batch in at most k counters; the
-    per-task summaries (k rows each) are summed and cut back to k counters
-    once more. An estimate is at most N / (k + 1) below the true count.
-    Also returns the total row count as the row with a null value.
-    """
-
-    # Both helpers are nested so they travel to the Python workers with the
-    # task instead of being imported there.
-    def cut_back(counts: pd.Series) -> pd.Series:
-        """Keep at most k counters: subtract the (k+1)-th largest, drop the rest."""
-        if len(counts) <= k:
-            return counts
-        kth = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > kth] - kth
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf[column]
-            rows += len(values)
-            vc = values.dropna().value_counts()
-            counts = cut_back(counts.add(vc, fill_value=0).astype("int64"))
-        out = pd.DataFrame({"value": counts.index.astype(str), "count": counts.values.astype("int64")})
-        total = pd.DataFrame({"value": [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    partial = df.select(column).mapInPandas(summarise, "value string, count long")
-    merged = partial.groupBy("value").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("value").isNull()).select(F.col("count").alias("_rows"))
-    counters = merged.where(F.col("value").isNotNull())
-    # The (k+1)-th largest merged counter; a bounded top-(k+1), not a sort.
-    kth = (
-        counters.orderBy(F.desc("count"))
-        .limit(k + 1)
-        .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("_kth"))
-    )
-    return (
-        counters.crossJoin(F.broadcast(kth))
-        .crossJoin(F.broadcast(total))
-        .select("value", (F.col("count") - F.col("_kth")).alias("estimate"), "_rows")
-        .where(F.col("estimate") > 0)
-    )
-
-
-def approx_top_products(sales: DataFrame, share: float = 0.01, counters: int = 999) -> DataFrame:
-    """SKUs with at least `share` of all lines, from one Misra-Gries pass.
+def approx_top_products(sales: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """SKUs with at least `share` of all lines, from one pass with `tracked` counters.
 
-    With 999 counters an estimate is at most 0.1% of N low, so reporting
-    estimates of at least 0.7% of N keeps every SKU at 1% or more and no SKU
-    under 0.5%.
+    At most 1 / share products can qualify. Estimates are never too low, and
+    too high by at most a few ten-thousandths of all lines.
     """
-    hitters = heavy_hitters(sales, "product_sku", counters)
-    threshold = F.col("_rows") * F.lit(share * 0.7)
-    return hitters.where(F.col("estimate") >= threshold).select(
-        F.col("value").alias("product_sku"), F.col("estimate").cast("long").alias("lines")
+    top = F.expr(f"approx_top_k(product_sku, {math.ceil(2 / share)}, {tracked})")
+    found = sales.agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).select("rows", F.explode("top").alias("hit"))
+    return found.where(F.col("hit.item").isNotNull() & (F.col("hit.count") >= share * F.col("rows"))).select(
+        F.col("hit.item").alias("product_sku"), F.col("hit.count").alias("lines")
     )
 
 

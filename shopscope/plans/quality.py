@@ -18,6 +18,7 @@ from shopscope.functions.pricing import is_discounted
 from shopscope.plans.sales import ENRICHED_WITH_DISCOUNT_SQL, enriched_lines
 from shopscope.session import tune
 from shopscope.sources.schemas import SCHEMAS, SALES_COLUMNS
+from shopscope.sources.sinks import published
 from shopscope.sources.tables import load_tables, read_table
 
 LINE_IDENTITY = [c for c in SALES_COLUMNS if c != "ingested_at"]
@@ -180,7 +181,8 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
 
 def orphan_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
-    return orphan_sales_lines(read_table(spark, data_dir, "online_sales"), read_table(spark, data_dir, "customers_data"))
+    found = orphan_sales_lines(read_table(spark, data_dir, "online_sales"), read_table(spark, data_dir, "customers_data"))
+    return published(found, "orphan_sales_lines")
 
 
 def unpriced_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +196,7 @@ def duplicate_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
-    return dedupe_sales_lines(read_table(spark, data_dir, "online_sales"))
+    return published(dedupe_sales_lines(read_table(spark, data_dir, "online_sales")), "deduplicated_sales_lines")
 
 
 def late_arriving_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from shopscope.functions.segments import ascending_score, combined_score, descen
 from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.operators.quantiles import approx_quantiles, cut_name, exact_quantiles
+from shopscope.sources.sinks import published
 from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 
 QUARTILES = (0.25, 0.5, 0.75, 1.0)
@@ -257,7 +258,7 @@ def customer_revenue_concentration(lines: DataFrame, fractions=(0.01, 0.10, 0.20
 
 
 def rfm_segmented_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_sales(enriched_lines(spark, data_dir))
+    return published(segment_sales(enriched_lines(spark, data_dir)), "rfm_segmented_sales")
 
 
 def rfm_frequency_monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +303,7 @@ def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_360_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_360(enriched_lines(spark, data_dir))
+    return published(customer_360(enriched_lines(spark, data_dir)), "customer_360")
 
 
 def customer_revenue_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.calendar import month_abbrev
 from shopscope.functions.pricing import invoice_value
 from shopscope.session import tune
+from shopscope.sources.sinks import published
 from shopscope.sources.tables import Tables, load_tables
 
 ENRICHED_TAIL = ["unique_transaction_id", "invoice_value", "coupon_code", "gst", "gender", "location"]
@@ -84,8 +85,8 @@ def enriched_lines(spark: SparkSession, data_dir: str, keep_discount_pct: bool =
 
 
 def enriched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with a known customer, priced."""
-    return enriched_lines(spark, data_dir)
+    """Every order line with a known customer, priced, written as the table enriched_sales."""
+    return published(enriched_lines(spark, data_dir), "enriched_sales")
 
 
 # Reference SQL of the priced lines over views of the four raw tables, as a

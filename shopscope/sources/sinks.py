@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopscope.session import checkpoint_root
+
 SUCCESS = "_SUCCESS"
 
 
@@ -38,6 +40,13 @@ def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = Non
     return folder
 
 
+def published(df: DataFrame, name: str) -> DataFrame:
+    """df as the new version of the shared table `name`, read back from there."""
+    spark = df.sparkSession
+    folder = publish(df, f"{checkpoint_root(spark).rstrip('/')}/shopscope/tables/{name}")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest committed version, or None."""
     fs, root = _fs(spark, table_root)
