@@ -22,14 +22,14 @@ def _hundredth() -> Column:
     return F.lit(Decimal("0.01"))
 
 
-def is_discounted(coupon_code: str = "coupon_code", coupon_status: str = "coupon_status") -> Column:
-    """A matched coupon counts when the status is exactly 'Used' or unknown.
+def is_discounted(coupon_code: str = "coupon_code", coupon_status: str = "coupon_status", used: str = "Used") -> Column:
+    """A matched coupon counts when the status is exactly `used` or unknown.
 
     A null status does not rule the discount out, so such lines are priced
     with the coupon; any other text, including case variants, pays full price.
     """
     status = F.col(coupon_status)
-    return F.col(coupon_code).isNotNull() & (status.isNull() | (status == F.lit("Used")))
+    return F.col(coupon_code).isNotNull() & (status.isNull() | (status == F.lit(used)))
 
 
 def discount_factor(discount_pct: str = "discount_pct") -> Column:
@@ -51,7 +51,7 @@ def price_multiplier() -> Column:
     return F.when(is_discounted(), discount_factor()).otherwise(F.lit(1).cast(_FACTOR))
 
 
-def invoice_value() -> Column:
+def invoice_value(used: str = "Used") -> Column:
     """Line total: goods, less any used coupon, plus tax, plus delivery, in cents.
 
     Delivery is charged on every line, untaxed and undiscounted; the line is
@@ -59,7 +59,7 @@ def invoice_value() -> Column:
     """
     full = goods_value() * tax_factor() + F.col("delivery_charges")
     discounted = goods_value() * discount_factor() * tax_factor() + F.col("delivery_charges")
-    return F.round(F.when(is_discounted(), discounted).otherwise(full), 2).cast(INVOICE)
+    return F.round(F.when(is_discounted(used=used), discounted).otherwise(full), 2).cast(INVOICE)
 
 
 def discount_amount() -> Column:

@@ -141,14 +141,14 @@ def exact_quantiles(
     ranked = (
         candidates.join(targets, "cut")
         .withColumn("_upto", F.col("below") + F.sum("cnt").over(running))
-        .where(F.col("_upto") >= F.col("k"))
         .groupBy("cut")
-        .agg(F.min("v").alias("v"), F.min("below").alias("below"), F.min("k").alias("k"))
+        .agg(F.min(F.when(F.col("_upto") >= F.col("k"), F.col("v"))).alias("v"), F.min("below").alias("below"), F.min("k").alias("k"))
     )
-    # A cut the bracket missed would be wrong, so fail loudly instead.
+    # A cut below or above its bracket would be wrong, so fail loudly instead.
+    # The bounds are values of the column, so every bracket holds at least one.
     checked = ranked.select(
         "cut",
-        F.when(F.col("below") < F.col("k"), F.col("v"))
+        F.when((F.col("below") < F.col("k")) & F.col("v").isNotNull(), F.col("v"))
         .otherwise(F.raise_error(F.lit("quantile bracket missed its target")))
         .cast(common)
         .alias("v"),

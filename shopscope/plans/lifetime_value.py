@@ -33,6 +33,8 @@ from shopscope.operators.materialize import materialize
 from shopscope.plans.sales import enriched_lines
 
 HORIZON_DAYS = 90
+# Longest series a forecast may sum; one that needs more terms raises an error.
+MAX_TERMS = 200_000
 _KEY = ["x", "t_x", "T"]
 
 
@@ -129,14 +131,16 @@ def _log_hyp2f1(a: Column, b: Column, c: Column, z: Column) -> Column:
     """ln 2F1(a, b; c; z) for 0 <= z < 1 by its power series, summed in log space.
 
     The number of terms covers the rise of the terms to their peak and a tail
-    decaying at least as fast as z^j until it is below 1e-17 of the sum.
+    decaying at least as fast as z^j until it is below 1e-17 of the sum. A
+    series that needs more than MAX_TERMS terms raises an error.
     """
     qa = F.lit(1.0) - z
     qb = c + F.lit(1.0) - z * (a + b)
     qc = c - z * a * b
     peak = F.greatest(F.lit(0.0), (-qb + F.sqrt(F.greatest(F.lit(0.0), qb * qb - F.lit(4.0) * qa * qc))) / (F.lit(2.0) * qa))
-    tail = F.lit(40.0) / F.greatest(-F.log(z), F.lit(1e-3))
-    terms = F.least(F.ceil(peak + F.lit(10.0) * F.sqrt(peak + F.lit(1.0)) + tail + F.lit(10.0)), F.lit(200000)).cast("int")
+    needed = F.ceil(peak + F.lit(10.0) * F.sqrt(peak + F.lit(1.0)) - F.lit(40.0) / F.log(z) + F.lit(10.0))
+    too_long = F.raise_error(F.lit("the purchase forecast needs more terms than MAX_TERMS"))
+    terms = F.when(needed <= MAX_TERMS, needed).otherwise(too_long).cast("int")
 
     def step(acc, j):
         jd = j.cast("double")

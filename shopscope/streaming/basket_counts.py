@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopscope.plans.baskets import SLOTS, basket_label, fill_slots, product_ranks, size_class
 from shopscope.streaming.priced_lines import priced_stream
-from shopscope.streaming.state import BatchState, null_safe_keys
+from shopscope.streaming.state import BatchState, null_safe_keys, priced_once
 
 CANDIDATES = (
     "unique_transaction_id string, customer_id bigint, product_sku string, "
@@ -105,7 +105,7 @@ def run_basket_counts(
     merge = BasketCountsMerge(state_dir)
     query = (
         priced_stream(spark, landing_dir, tables_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(priced_once(merge))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

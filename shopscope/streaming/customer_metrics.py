@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopscope.functions.pricing import TOTAL
 from shopscope.sources.sinks import is_committed, latest_committed_batch
 from shopscope.streaming.priced_lines import priced_stream
+from shopscope.streaming.state import priced_once
 
 METRICS_SCHEMA = "customer_id bigint, last_purchase_date date, frequency bigint, monetary decimal(38,2)"
 
@@ -104,7 +105,7 @@ def run_customer_metrics(
     merge = CustomerMetricsMerge(state_dir)
     query = (
         priced_stream(spark, landing_dir, tables_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(priced_once(merge))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

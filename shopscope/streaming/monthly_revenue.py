@@ -22,6 +22,7 @@ from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import TOTAL
 from shopscope.sources.sinks import latest_committed_batch
 from shopscope.streaming.priced_lines import priced_stream
+from shopscope.streaming.state import priced_once
 
 CLOSE_DAY = 8
 
@@ -118,7 +119,7 @@ def run_monthly_revenue(
     step = MonthlyRevenueBatch(state_dir)
     query = (
         priced_stream(spark, landing_dir, tables_dir, files_per_batch)
-        .writeStream.foreachBatch(step)
+        .writeStream.foreachBatch(priced_once(step))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -15,12 +15,27 @@ only folders of earlier batches, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.sources.sinks import is_committed, latest_committed_batch
 
 
+def priced_once(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """merge as a foreachBatch function whose batch is read and priced once, however often merge uses it."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 class BatchState:
     def __init__(self, state_dir: str):
         self.root = state_dir.rstrip("/")
