@@ -13,8 +13,8 @@ Linking. Documents with the same words are collapsed first. Those that agree
 in a whole band of registers form a group of candidates. Each group is first
 compared with one hub only, the member that shares groups with most documents;
 this joins most of a large group of copies in linear time. Members that this
-leaves in other classes are then compared with the rest of their group, block
-by block inside the tasks, and only links that join two classes leave a task.
+leaves in other classes are then compared with all of their group, block by
+block inside the tasks, and only links that join two classes leave a task.
 Every link is verified: the full sets of shingles must have a Jaccard
 similarity of at least 0.8.
 
@@ -155,15 +155,12 @@ def joining_links(sets: pa.ListArray, labels: np.ndarray, ask: np.ndarray, answe
 
 
 def _compare_blocks(threshold: float):
-    """Over rows sorted by (band, low, high): compare each such pair of blocks of a band."""
+    """Over rows sorted by (band, low, high): compare the asking rows of each such block with its other rows."""
 
     def compare(group: pa.RecordBatch) -> pa.RecordBatch:
         ids, labels = group.column("id").to_numpy(), group.column("label").to_numpy()
-        apart, block = labels != group.column("main").to_numpy(), group.column("block").to_numpy()
-        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-        links = joining_links(group.column("shingles"), labels, apart & (block == low), block == high, threshold)
-        if low != high:
-            links += joining_links(group.column("shingles"), labels, apart & (block == high), block == low, threshold)
+        ask = group.column("ask").to_numpy(zero_copy_only=False)
+        links = joining_links(group.column("shingles"), labels, ask, ~ask, threshold)
         return pa.RecordBatch.from_pydict({"a": ids[[x for x, _ in links]], "b": ids[[y for _, y in links]]}) if links else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,13 +194,18 @@ def _link_groups(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
     links = materialize(both.mapInArrow(_similar(threshold), "a long, b long"), "links")
     labels = connected_components(links)
 
-    placed = _labelled(members, labels, "id", "label")
-    split = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
-    main = _labelled(hubs.join(split, "band", "left_semi"), labels, "hub", "main").select("band", "main", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    blocks = placed.join(main, "band").withColumn("block", F.pmod(F.hash("id"), "blocks"))
-    other = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keys = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    rows = other.select("band", *keys, "block", "id", "label", "main").join(sets, "id").repartition("band", "low", "high")
+    # Members outside their hub's class ask all members of the group, so the rows
+    # compared grow with the few that are left over and not with the group's square.
+    main = _labelled(hubs, labels, "hub", "main").select("band", "main", "size")
+    placed = _labelled(members, labels, "id", "label").join(main, "band").withColumn("apart", F.col("label") != F.col("main"))
+    split = placed.where("apart").groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("lows"))
+    blocks = placed.join(split, "band").withColumn("highs", F.ceil(F.col("size") / BLOCK).cast("int"))
+    groups = materialize(blocks.select("band", "id", "label", "apart", "lows", "highs"), "leftover_groups")
+    own_low, own_high = F.pmod(F.hash("id"), "lows").alias("low"), F.pmod(F.hash("id"), "highs").alias("high")
+    every_low, every_high = F.explode(F.sequence(F.lit(0), F.col("lows") - 1)).alias("low"), F.explode(F.sequence(F.lit(0), F.col("highs") - 1)).alias("high")
+    asking = groups.where("apart").select("band", own_low, every_high, "id", "label", F.lit(True).alias("ask"))
+    asked = groups.select("band", every_low, own_high, "id", "label", F.lit(False).alias("ask"))
+    rows = asking.union(asked).join(sets, "id").repartition("band", "low", "high")
     more = rows.sortWithinPartitions("band", "low", "high").mapInArrow(_compare_blocks(threshold), "a long, b long")
     return connected_components(links.union(more))
 
