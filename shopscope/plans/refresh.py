@@ -1,7 +1,7 @@
 """One scheduled refresh of the reference analyses.
 
-The run loads the four tables with their declared types, sets unusable
-order lines aside, prices the lines, and writes the priced lines and the four
+The run loads the four tables with their declared types, writes the unusable
+rows of each with the reason to a quarantine table, prices the lines, and writes the priced lines and the four
 reference analyses (RFM segments, cohort retention, cohort value, market
 baskets) as tables named after them. Each table is written as a new complete
 version next to the previous ones, and readers take the newest version whose
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopscope.plans import baskets, cohorts, rfm
 from shopscope.plans.sales import enrich_sales
 from shopscope.session import checkpoint_root, tune
-from shopscope.sources.ingest import split_sales
+from shopscope.sources.ingest import coupon_checks, split_customers, split_rows, split_sales, tax_checks
 from shopscope.sources.sinks import publish, read_published
 from shopscope.sources.tables import load_tables
 
@@ -35,7 +35,7 @@ TABLES = (
 
 
 def refresh(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
-    """Write the six tables below output_root; returns (table_name, row_count)."""
+    """Write the six tables and the quarantines below output_root; returns (table_name, row_count) of the six."""
     tune(spark)
     tables = load_tables(spark, data_dir)
     root = output_root.rstrip("/")
@@ -43,6 +43,10 @@ def refresh(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     split = split_sales(tables.online_sales)
     publish(split.accepted, f"{root}/ingest_online_sales")
     publish(split.quarantined, f"{root}/ingest_online_sales_quarantine")
+    taxes, coupons = tables.tax_amount, tables.discount_coupon
+    publish(split_customers(tables.customers_data).quarantined, f"{root}/customers_data_quarantine")
+    publish(split_rows(taxes, tax_checks(), taxes.columns).quarantined, f"{root}/tax_amount_quarantine")
+    publish(split_rows(coupons, coupon_checks(), coupons.columns).quarantined, f"{root}/discount_coupon_quarantine")
 
     publish(enrich_sales(tables), f"{root}/enriched_sales")
     lines = read_published(spark, f"{root}/enriched_sales")

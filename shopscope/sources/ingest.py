@@ -31,6 +31,14 @@ def customer_checks() -> list[tuple[str, Column]]:
     return [("missing customer_id", F.col("customer_id").isNull())]
 
 
+def tax_checks() -> list[tuple[str, Column]]:
+    return [(f"missing {c}", F.col(c).isNull()) for c in ("product_category", "gst")]
+
+
+def coupon_checks() -> list[tuple[str, Column]]:
+    return [(f"missing {c}", F.col(c).isNull()) for c in ("month", "product_category", "coupon_code", "discount_pct")]
+
+
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
     expr = None
     for reason, failed in checks:
