@@ -43,7 +43,7 @@ def text_shape(docs: DataFrame) -> DataFrame:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / chars
 
     words = word_count(text)
-    start = F.split(F.substring(text, 1, 4000), r"\s+")
+    pieces = F.split(text, r"\s+")
     return docs.select(
         F.col("doc_id"),
         words.cast("long").alias("n_tokens"),
@@ -54,7 +54,7 @@ def text_shape(docs: DataFrame) -> DataFrame:
         share(r"[^\p{L}0-9\s.,]+").alias("marks"),
         share("[A-Z]+").alias("capitals"),
         share("\n+").alias("lines"),
-        (F.size(F.array_distinct(start)) / F.size(start)).alias("distinct"),
+        (F.size(F.array_distinct(pieces)) / F.size(pieces)).alias("distinct"),
     )
 
 

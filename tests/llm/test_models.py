@@ -98,6 +98,13 @@ def test_rates_meet_the_targets_and_stay_nonnegative(spark):
     assert abs(sum(r.n_tokens * r.rate * r.posterior[1] for r in rated) / total - 0.2) < 0.01
 
 
+def test_repetition_late_in_a_long_text_counts(spark):
+    # Made-up text: 2,000 different words, then one line over and over.
+    text = " ".join(f"word{i}" for i in range(2000)) + "\nbuy one get one" * 3000
+    shape = mixing.text_shape(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert abs(shape.distinct - len(set(text.split())) / len(text.split())) < 1e-9
+
+
 def test_mixing_of_odd_documents(spark, docs, no_docs, texts):
     labels = spark.createDataFrame([(5, 1), (9, 0), (10, 0), (11, 1), (99, 1), (4, None)], "doc_id long, quality int")
     mixed = mixing.mix_documents(docs, labels, "quality", {0: 0.5, 1: 0.5}).collect()
