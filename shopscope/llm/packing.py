@@ -2,12 +2,16 @@
 
 Documents are dealt evenly over shards, and each shard is packed in one task.
 Within a shard, pieces go from longest to shortest into the open sequence with
-the least room that still fits. If none fits, a new sequence is opened with the
-permitted length that costs least per token it can be expected to hold. In the
+the least room that still fits. If none fits, a new sequence is opened. In the
 end each sequence shrinks to the shortest permitted length that holds its
 contents. No token is dropped: a document longer than the longest sequence is
 cut into full pieces and a rest.
 
+The length at which sequences open depends on which pieces are there to fill
+them: pieces of 600 tokens leave less padding three to a sequence of 2,048 than
+one to a sequence of 1,024. Each shard is therefore packed with several choices
+of opening lengths, and the cheapest result is kept.
+
 The cost of a sequence is its length plus a part that grows with the square of
 the length, as attention does.
 """
@@ -36,20 +40,16 @@ def sequence_cost(length):
     return length * (1.0 + length / QUADRATIC_AT)
 
 
-def pack_pieces(sizes: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence of every piece, its offset there, and the final length of every sequence.
-
-    Sizes are positive and at most the largest capacity.
-    """
-    capacities = sorted(capacities)
+def _best_fit(sizes: np.ndarray, opening: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pack with given opening lengths, by the shortest permitted length that holds the first piece."""
+    capacities = np.array(sorted(opening), np.int64)
     order = np.argsort(-sizes, kind="stable")
-    left = int(sizes.sum())
-    sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    lengths = np.array([opening[int(c)] for c in capacities], np.int64)[np.searchsorted(capacities, sizes[order])]
+    chosen_of, offset_of = [], []
     used: list[int] = []
     open_by_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set while a sequence with room r is open
-    for i in order:
-        size = int(sizes[i])
+    for size, length in zip(sizes[order].tolist(), lengths.tolist()):
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -58,18 +58,39 @@ def pack_pieces(sizes: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndar
             if not bins:
                 rooms ^= 1 << room
         else:
-            # A sequence cannot hold more than what is left to pack.
-            room = min((c for c in capacities if c >= size), key=lambda c: (sequence_cost(c) / min(c, left), c))
+            room = length
             chosen = len(used)
             used.append(0)
-        sequence[i], offset[i] = chosen, used[chosen]
+        chosen_of.append(chosen)
+        offset_of.append(used[chosen])
         used[chosen] += size
-        left -= size
         if room > size:
             open_by_room.setdefault(room - size, []).append(chosen)
             rooms |= 1 << (room - size)
-    final = np.array(capacities, np.int64)[np.searchsorted(capacities, used)] if used else np.zeros(0, np.int64)
-    return sequence, offset, final
+    sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    sequence[order], offset[order] = chosen_of, offset_of
+    return sequence, offset, capacities[np.searchsorted(capacities, np.array(used, np.int64))]
+
+
+def pack_pieces(sizes: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequence of every piece, its offset there, and the final length of every sequence.
+
+    Sizes are positive and at most the largest capacity. All sequences first
+    open at one length, or longer where a piece needs it; from the cheapest
+    such packing, the opening length is then improved for one size of first
+    piece after the other, from long to short.
+    """
+    capacities = sorted(capacities)
+
+    def packed(opening: dict[int, int]):
+        result = _best_fit(sizes, opening)
+        return float(sequence_cost(result[2]).sum()), opening, result
+
+    best = min((packed({c: max(c, least) for c in capacities}) for least in capacities), key=lambda x: x[0])
+    for held in reversed(capacities):
+        others = [packed({**best[1], held: c}) for c in capacities if c >= held and c != best[1][held]]
+        best = min([best, *others], key=lambda x: x[0])
+    return best[2]
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", tokens: Column | None = None, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:

@@ -127,3 +127,14 @@ def test_packing_keeps_every_token(docs, no_docs):
     want = {r.doc_id: r.n for r in docs.select("doc_id", packing.word_count(F.col("text")).alias("n")).where("n > 0").collect()}
     assert tokens == want
     assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_sequences_open_at_the_length_that_pieces_fill_best():
+    _, _, final = packing.pack_pieces(np.full(301, 600), packing.CAPACITIES)
+    assert sorted(final) == [1024] + [2048] * 100
+
+    # Pieces of 509 fill short sequences, while those of 600 need longer ones.
+    sizes = np.array([600] * 300 + [509] * 2000)
+    sequence, _, final = packing.pack_pieces(sizes, packing.CAPACITIES)
+    assert (np.bincount(sequence, sizes) <= final).all()
+    assert sorted(final) == [512] * 2000 + [2048] * 100
