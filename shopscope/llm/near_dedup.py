@@ -5,7 +5,9 @@ one plus the logarithm of its count. Every shingle starts a Poisson process
 whose rate is its weight. Each arrival picks one register at random, and a
 register keeps the shingle that reached it first. Two documents then agree in a
 register with a probability equal to the probability Jaccard of their weighted
-sets, which is the plain Jaccard similarity where no shingle repeats. A process
+sets, which is the plain Jaccard similarity where no shingle repeats. A document
+with repeated shingles gets a second signature with all weights 1, so that it
+also meets documents that share its shingles but not its repetitions. A process
 stops once its next arrival comes later than the latest of the document's
 registers, so most shingles cost one arrival.
 
@@ -97,19 +99,32 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common)
 
 
+def _band_keys(bounds: np.ndarray, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One key per document and band; equal keys mean that all registers of the band agree."""
+    rows = signatures(bounds, elements, weights, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+    keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * np.uint64(0xD6E8FEB86659FD93), len(rows), axis=0)
+    for i in range(ROWS):
+        keys = mix(keys ^ rows[:, :, i])
+    return keys
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    band = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     for batch in batches:
         for part in slices(batch, "text"):
             bounds, found, counts, whole = shingles(part.column("text"), SHINGLE_WORDS)
-            rows = signatures(bounds, found, weights_of(counts), BANDS * ROWS).reshape(len(part), BANDS, ROWS)
-            keys = np.repeat(band[None, :], len(part), axis=0)
-            for i in range(ROWS):
-                keys = mix(keys ^ rows[:, :, i])
-            filled = np.diff(bounds) > 0
-            ends = np.concatenate([[0], np.cumsum(filled * BANDS)])
+            sizes = np.diff(bounds)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            keys = np.tile(_band_keys(bounds, found, weights_of(counts)), 2)
+            # Without repeated shingles, both signatures are the same.
+            again = np.bincount(owner[counts > 1], minlength=len(sizes)) > 0
+            own = again[owner]
+            keys[again, BANDS:] = _band_keys(np.append(0, np.cumsum(sizes[again])), found[own], np.ones(np.count_nonzero(own)))
+            filled = sizes > 0
+            used = np.repeat(filled[:, None], 2 * BANDS, axis=1)
+            used[:, BANDS:] &= keys[:, BANDS:] != keys[:, :BANDS]
+            ends = np.append(0, np.cumsum(used.sum(axis=1)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(whole.view(np.int64), mask=~filled), lists_of(keys[filled].ravel().view(np.int64), ends)],
+                [part.column("id"), pa.array(whole.view(np.int64), mask=~filled), lists_of(keys[used].view(np.int64), ends)],
                 names=["id", "words", "bands"],
             )
 

@@ -53,6 +53,16 @@ def test_large_group_without_a_common_hub_is_linked(spark):
     assert {r.class_id for r in got} == {0}
 
 
+def test_repeated_line_does_not_hide_a_near_copy(spark):
+    # Made-up pairs: 64 different words, and the same with a line of 8 words 200 times after them.
+    rows = []
+    for i in range(0, 60, 2):
+        text = " ".join(f"w{i}x{k}" for k in range(64))
+        rows += [(i, text), (i + 1, text + ("\n" + " ".join(f"r{i}x{k}" for k in range(8))) * 200)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(60)}
+
+
 def test_signatures_estimate_the_probability_jaccard_of_weighted_sets():
     a = {x: 1.0 + x % 3 for x in range(60)}
     b = {x: 1.0 + x % 2 for x in range(20, 80)}
