@@ -36,10 +36,13 @@ def text_hash(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of docs: id, keep_id, group_size and kept.
+    """One row per row of docs: id, keep_id, group_size, kept and hash.
 
     keep_id is the id of the row that stays for this text (the row itself when
-    its text occurs once). An empty table gives an empty result.
+    its text occurs once), and hash the SHA-256 of the normalised text. Repeated
+    rows count each time; several rows with the id that stays are all marked as
+    kept, since their ids don't tell them apart. A row without an id is in a
+    group of its own. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     signs = materialize(
@@ -54,27 +57,36 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared_prefix = (
         join_spread(signs, shared_size, ["size"], ["id"], "left_semi").groupBy("size", "prefix").count().where("count > 1").select("size", "prefix")
     )
-    open_rows = join_spread(signs, shared_prefix, ["size", "prefix"], ["id"], "left_semi").select("id")
+    open_rows = materialize(join_spread(signs, shared_prefix, ["size", "prefix"], ["id"], "left_semi").select("id"), "open_rows").hint("shuffle_hash")
 
     # The texts pass by the small table of open ids; they are neither sorted nor kept.
-    hashed = materialize(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-        .join(open_rows.hint("shuffle_hash"), "id")
-        .select("id", text_hash(F.col("body")).alias("hash")),
-        "text_hashes",
-    )
-    groups = hashed.groupBy("hash").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    copies = join_spread(hashed, groups, ["hash"], ["id"]).select("id", "keep_id", "group_size")
-    return signs.select("id").join(copies, "id", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("keep_id", "id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"),
-    )
+    bodies = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    hashed = materialize(bodies.join(open_rows, "id", "left_semi").select("id", text_hash(F.col("body")).alias("hash")), "text_hashes")
+    groups = hashed.groupBy("hash").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    copies = join_spread(hashed, groups, ["hash"], ["id"]).select("id", "keep_id", "group_size", "hash")
+    # Spark reads the texts of these rows only if the caller uses their hash.
+    single = bodies.select("id", text_hash(F.col("body")).alias("hash")).join(open_rows, "id", "left_anti")
+    rows = copies.union(single.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "hash"))
+    return rows.select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("keep_id").eqNullSafe(F.col("id")).alias("kept"), "hash")
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs with one row for every text: the one with the largest id."""
+    found = materialize(exact_duplicates(docs, id_col, text_col).select(F.col(id_col).alias("_id"), "kept", F.col("hash").alias("_hash")), "exact_groups")
+    repeated = found.groupBy("_id").count().where("count > 1 and _id is not null").select("_id")
+    by_id = docs[id_col] == F.col("_id")
+    if repeated.isEmpty():
+        return docs.join(found.where("not kept").select("_id").hint("shuffle_hash"), by_id, "left_anti")
+    # Where several rows have one id, only id and text together tell what to drop.
+    repeated = materialize(repeated, "repeated_ids")
+    once = found.join(repeated, "_id", "left_anti").where("not kept").select("_id")
+    rest = docs.join(once, by_id, "left_anti").join(repeated, by_id, "left_anti")
+    again = docs.join(repeated, by_id, "left_semi").withColumn("_text_hash", text_hash(F.col(text_col)))
+    dropped = found.where("not kept").select("_id", "_hash").distinct()
+    stay = again.join(dropped, by_id & (F.col("_text_hash") == F.col("_hash")), "left_anti").dropDuplicates([id_col, "_text_hash"])
+    return rest.union(stay.drop("_text_hash"))
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the id that stays for its text, the size of its group and a digest of the text."""
-    docs = corpus_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", text_hash(F.col("text")).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_duplicates(corpus_table(spark, data_dir, "documents")).withColumnRenamed("hash", "text_sha256")

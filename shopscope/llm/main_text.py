@@ -12,13 +12,15 @@ few seconds at every table size.
 
 The text has its character references decoded. White space inside a block
 becomes one space, and blocks are joined in page order by one space. Scripts,
-styles and comments of the markup are never text. A null or empty page has an
-empty text.
+styles and comments of the markup are never text. End tags that HTML lets pages
+leave out are implied. A null or empty page has an empty text. Repeated rows give
+repeated results, and an empty table an empty one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,6 +40,10 @@ BLOCKS = frozenset(
     "header label legend li main nav ol option p pre section select summary table td textarea th tr ul".split()
 )
 UNSEEN = frozenset("head iframe noscript object script style svg template title".split())
+# What a head may hold. Anything else ends it, as HTML lets pages leave out </head>.
+HEAD = frozenset("base link meta noscript script style template title".split())
+# Hidden elements with markup inside. One that is never closed does not hide the rest of its page.
+CLOSED = frozenset("iframe noscript object svg template".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # A new element of the first kind ends an open one of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -65,10 +71,12 @@ _SHAPES = ("p", "h1", "h2", "li", "ul", "td", "div")
 class _Page(HTMLParser):
     """Collects the block elements of a page and the text of each block."""
 
-    def __init__(self) -> None:
+    def __init__(self, hidden: frozenset[str] = UNSEEN) -> None:
         super().__init__(convert_charrefs=True)
+        self.hidden, self.unclosed = hidden, set()
         self.parent, self.tag, self.hints, self.main, self.depth = [0], ["page"], [0], [-1], [0]
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.opened: Counter[str] = Counter()
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
         self.linked = self.links = self.unseen = 0
@@ -84,12 +92,16 @@ class _Page(HTMLParser):
         closing = self.open[at:]
         if any(tag in BLOCKS for tag, _ in closing):
             self.flush()
-        self.unseen -= sum(tag in UNSEEN for tag, _ in closing)
+        self.unseen -= sum(tag in self.hidden for tag, _ in closing)
         self.links -= sum(tag == "a" for tag, _ in closing)
+        self.unclosed.update(tag for tag, _ in closing[1:] if tag in CLOSED)
+        self.opened.subtract(tag for tag, _ in closing)
         del self.open[at:]
 
     def _end_implied(self, tag: str) -> None:
         ended, scope = ENDS.get(tag, ()), SCOPES.get(tag, ())
+        if not any(self.opened[name] for name in ended) and not (self.opened["p"] and tag in ENDS_PARAGRAPH):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.open[at][0]
             if name in ended or (name == "p" and tag in ENDS_PARAGRAPH):
@@ -101,6 +113,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD:
+            self._close(len(self.open) - 1)
         if tag in EMPTY:
             self.text.append(" ")
             return
@@ -124,8 +138,9 @@ class _Page(HTMLParser):
             self.tag.append(tag)
             self.hints.append(hints)
             self.main.append(main)
-        self.unseen += tag in UNSEEN
+        self.unseen += tag in self.hidden
         self.links += tag == "a"
+        self.opened[tag] += 1
         self.open.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -134,24 +149,29 @@ class _Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self._close(at)
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not self.unseen:
             self.text.append(data)
             if self.links:
                 self.linked += len(data)
 
 
-def parse(html: str) -> _Page:
-    page = _Page()
+def parse(html: str, hidden: frozenset[str] = UNSEEN) -> _Page:
+    page = _Page(hidden)
     page.feed(html)
     page.close()
     page.flush()
-    return page
+    unclosed = (page.unclosed | {tag for tag, _ in page.open if tag in CLOSED}) & hidden
+    return parse(html, hidden - unclosed) if unclosed else page
 
 
 class Nodes:

@@ -15,6 +15,8 @@ marks and spaces, repeated words), which is cheap and works for all languages.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -27,7 +29,9 @@ from shopscope.llm.tables import corpus_table
 from shopscope.operators.materialize import materialize
 
 TRAINING_DOCS = 20_000
-STEPS = 12
+STEPS = 30
+# Shares of all tokens: a miss that counts as none, a gain that ends the fit, and a miss that is reported.
+EXACT, SETTLED, NOTABLE_MISS = 1e-6, 3e-4, 0.01
 # Shares of all tokens for documents labelled as low and high quality.
 QUALITY_TARGETS = {0: 0.1, 1: 0.9}
 
@@ -94,23 +98,47 @@ def fit_rates(members: DataFrame, targets: list[float], steps: int = STEPS) -> D
 
     targets are the wanted shares of all tokens, which stay the same in total.
     A step follows the gradient of the squared misses, scaled by the overlap of
-    the domains among documents whose rate is above zero. Where the targets
-    cannot be met, the rates come as near as they can.
+    the domains among documents whose rate is above zero. A step that would make
+    the miss larger is shortened, and at last replaced by a plain gradient step
+    too short to do so, so the miss never rises. The fit ends when a step gains
+    next to nothing, or after the given number of steps. Where the targets cannot
+    be met, a warning tells how much is left.
     """
     size = len(targets)
-    taken: list[list[float]] = []
-    for _ in range(steps):
+
+    def measure(taken: list[list[float]]) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens in all, misses, and overlaps among documents above zero and among all."""
         rated = members.withColumn("rate", _rate(taken))
         mass = [F.sum(F.col("n_tokens") * F.col("rate") * F.col("posterior")[i]) for i in range(size)]
         live = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
-        overlap = [F.sum(live * F.col("posterior")[i] * F.col("posterior")[j]) for i in range(size) for j in range(size)]
-        total, *sums = rated.agg(F.sum("n_tokens"), *mass, *overlap).first()
+        cells = [F.col("posterior")[i] * F.col("posterior")[j] for i in range(size) for j in range(size)]
+        total, *sums = rated.agg(F.sum("n_tokens"), *mass, *[F.sum(live * c) for c in cells], *[F.sum(F.col("n_tokens") * c) for c in cells]).first()
         if not total:
+            return 0.0, np.zeros(size), np.eye(size), np.eye(size)
+        values = np.array(sums, float)
+        overlap = values[size:].reshape(2, size, size)
+        return float(total), values[:size] - np.array(targets) * total, *overlap
+
+    taken: list[list[float]] = []
+    total, miss, live, overlap = measure(taken)
+    for _ in range(steps):
+        left = np.linalg.norm(miss)
+        if left <= EXACT * total:
             break
-        miss = np.array(sums[:size]) - np.array(targets) * total
-        if np.abs(miss).max() < 1e-6 * total:
+        scaled = np.linalg.pinv(live, rcond=1e-9) @ miss
+        long = 8 * miss / np.linalg.eigvalsh(live)[-1]
+        for step in (scaled, scaled / 4, long, miss / np.linalg.eigvalsh(overlap)[-1]):
+            tried = [*taken, [float(x) for x in step]]
+            measured = measure(tried)
+            fall = left - np.linalg.norm(measured[1])
+            if fall > 0:
+                break
+        if fall > 0:
+            taken, (_, miss, live, overlap) = tried, measured
+        if fall <= SETTLED * total:
             break
-        taken.append([float(x) for x in np.linalg.pinv(np.array(sums[size:]).reshape(size, size), rcond=1e-9) @ miss])
+    if np.abs(miss).max() > NOTABLE_MISS * total:
+        warnings.warn(f"mixing targets not met: a domain is off by {np.abs(miss).max() / total:.1%} of all tokens", stacklevel=2)
     return members.withColumn("rate", _rate(taken))
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shopscope.llm.spans import digest, kind_count, listed, of_kinds
 from shopscope.llm.tables import corpus_table
-from shopscope.session import new_work_dir
+from shopscope.operators.materialize import materialize
+from shopscope.session import lasting_root
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,10 @@ def _parts(text: Column, rule: Rule) -> Column:
 
 
 def scan_texts(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """(blob, text) to (blob, findings): all findings of each text by position, then by order of the rules."""
+    """(blob, text) to (blob, findings): all findings of each text by position, then by order of the rules.
+
+    Rows that repeat a blob give one row.
+    """
     found = F.filter(
         F.array(
             *[
@@ -74,13 +78,16 @@ def scan_texts(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         ),
         lambda x: x["parts"].isNotNull(),
     )
-    per_rule = blobs.select("blob", F.explode_outer(found).alias("hit"))
-    parts = per_rule.select("blob", "hit.rank", "hit.kind", F.posexplode_outer("hit.parts").alias("nth", "part")).repartition("blob")
+    # The row number is drawn before a text becomes several rows.
+    numbered = blobs.select("blob", "text", F.monotonically_increasing_id().alias("row"))
+    per_rule = numbered.select("blob", "row", F.explode_outer(found).alias("hit"))
+    parts = per_rule.select("blob", "row", "hit.rank", "hit.kind", F.posexplode_outer("hit.parts").alias("nth", "part")).repartition("blob")
     # A match ends where all gaps and matches up to it end.
-    end = F.sum(F.expr("part.gap + part.length")).over(Window.partitionBy("blob", "rank").orderBy("nth"))
-    spans = parts.select("blob", "rank", "kind", "part.counted", end.cast("int").alias("end"), F.col("part.length").alias("length"))
+    end = F.sum(F.expr("part.gap + part.length")).over(Window.partitionBy("blob", "row", "rank").orderBy("nth"))
+    spans = parts.select("blob", "row", "rank", "kind", "part.counted", end.cast("int").alias("end"), F.col("part.length").alias("length"))
     finding = F.struct((F.col("end") - F.col("length")).alias("start"), "rank", "kind", "end")
-    return spans.groupBy("blob").agg(F.sort_array(F.collect_list(F.when(F.col("counted"), finding))).cast(f"array<{_FINDING}>").alias("findings"))
+    listed = spans.groupBy("blob", "row").agg(F.sort_array(F.collect_list(F.when(F.col("counted"), finding))).cast(f"array<{_FINDING}>").alias("findings"))
+    return listed.groupBy("blob").agg(F.min("findings").alias("findings"))
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -102,29 +109,37 @@ def scan_versions(
 ) -> DataFrame:
     """One row per version of a path, with the findings in its content.
 
-    path_col is a unique id of the version. The ledger at ledger_dir is
-    extended by what this run had to scan.
+    path_col names the version; repeated rows are listed again, each with the
+    findings of its own text. The ledger at ledger_dir is extended by what this
+    run had to scan. Runs at the same time may both scan a content and append it;
+    readers take one row per content. An empty table gives an empty result.
     """
     spark = versions.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     paths = versions.select(F.col(path_col).alias("path"), F.sha2(F.encode(text, "UTF-8"), 256).alias("blob"))
     known = read_ledger(spark, ledger_dir).where(F.col("rule_version") == rule_version)
-    unseen = paths.groupBy("blob").agg(F.min("path").alias("path")).join(known.select("blob"), "blob", "left_anti")
-    # One path stands for each unseen content; the texts pass by the small table of those paths.
-    blobs = versions.select(F.col(path_col).alias("path"), text.alias("text")).join(unseen.hint("shuffle_hash"), "path").select("blob", "text")
-    scanned = scan_texts(blobs, rules).select("blob", F.lit(rule_version).alias("rule_version"), "findings")
-    scanned.write.mode("append").parquet(ledger_dir)
+    unseen = materialize(paths.groupBy("blob").agg(F.min("path").alias("path")).join(known.select("blob"), "blob", "left_anti"), "unseen_blobs")
+    if not unseen.isEmpty():
+        # One path stands for each unseen content; the texts pass by the small table of those paths.
+        texts = versions.select(F.col(path_col).alias("path"), text.alias("text"), F.sha2(F.encode(text, "UTF-8"), 256).alias("blob"))
+        blobs = texts.join(unseen.hint("shuffle_hash"), F.struct(texts["blob"], texts["path"]).eqNullSafe(F.struct(unseen["blob"], unseen["path"])), "left_semi")
+        scanned = scan_texts(blobs, rules).select("blob", F.lit(rule_version).alias("rule_version"), "findings")
+        scanned.write.mode("append").parquet(ledger_dir)
     # Most contents hold no secret, so only those with findings take part in the join.
     found = read_ledger(spark, ledger_dir).where((F.col("rule_version") == rule_version) & (F.size("findings") > 0))
+    found = found.groupBy("blob").agg(F.min("findings").alias("findings"))
     return paths.join(found.select("blob", "findings"), "blob", "left").select(
         F.col("path").alias(path_col), "blob", F.coalesce("findings", F.array().cast(f"array<{_FINDING}>")).alias("findings")
     )
 
 
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts of the base kinds, a digest of their positions, and all positions."""
+    """Secrets in every document: counts of the base kinds, a digest of their positions, and all positions.
+
+    The ledger stays in the shared folder, so a later run scans new contents only.
+    """
     docs = corpus_table(spark, data_dir, "documents")
-    found = scan_versions(docs, new_work_dir(spark, "secret_ledger"))
+    found = scan_versions(docs, f"{lasting_root(spark)}/shopscope/secret_ledger")
     findings = F.col("findings")
     kinds = tuple(rule.kind for rule in BASE_RULES)
     counts = [kind_count(findings, kind).alias(f"n_{kind}") for kind in kinds]

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopscope.llm import gru, layouts, main_text, mixing, neighbours, packing, toxicity
@@ -98,6 +99,31 @@ def test_rates_meet_the_targets_and_stay_nonnegative(spark):
     assert abs(sum(r.n_tokens * r.rate * r.posterior[1] for r in rated) / total - 0.2) < 0.01
 
 
+def _least_miss(tokens: np.ndarray, posterior: np.ndarray, targets: np.ndarray) -> float:
+    """Smallest miss that nonnegative rates can reach, by many plain projected-gradient steps."""
+    share, rate = tokens / tokens.sum(), np.ones(len(tokens))
+    step = 1 / np.linalg.eigvalsh((posterior * share[:, None]).T @ posterior)[-1]
+    for _ in range(50_000):
+        rate = np.maximum(0, rate - step * posterior @ ((share * rate) @ posterior - targets))
+    return np.linalg.norm((share * rate) @ posterior - targets)
+
+
+def test_rates_come_near_targets_that_cannot_be_met(spark):
+    """No document is surer than 0.8 of its domain, so a share of 0.95 is out of reach."""
+    draw = np.random.default_rng(4)
+    tokens, sure = draw.integers(1, 900, 400), draw.uniform(0.2, 0.8, 400)
+    posterior, targets = np.stack([sure, 1 - sure], axis=1), np.array([0.95, 0.05])
+    rows = [(i, int(tokens[i]), posterior[i].tolist()) for i in range(400)]
+    members = mixing.materialize(spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>"), "members")
+    misses = []
+    for steps in (0, 1, 3, mixing.STEPS):
+        with pytest.warns(UserWarning, match="targets not met"):
+            rate = np.array([r.rate for r in mixing.fit_rates(members, targets.tolist(), steps).orderBy("doc_id").collect()])
+        misses.append(np.linalg.norm((tokens * rate) @ posterior / tokens.sum() - targets))
+    assert misses == sorted(misses, reverse=True), "no step makes the miss larger"
+    assert misses[-1] < _least_miss(tokens, posterior, targets) + 0.05
+
+
 def test_repetition_late_in_a_long_text_counts(spark):
     # Made-up text: 2,000 different words, then one line over and over.
     text = " ".join(f"word{i}" for i in range(2000)) + "\nbuy one get one" * 3000
