@@ -71,6 +71,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for tables that later sessions go on with.
+
+    Spark gives every session a checkpoint folder of its own below the one that
+    spark.checkpoint.dir names; such tables lie beside these.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
