@@ -31,7 +31,7 @@ from shopscope.operators.materialize import materialize
 TRAINING_DOCS = 20_000
 STEPS = 30
 # Shares of all tokens: a miss that counts as none, a gain that ends the fit, and a miss that is reported.
-EXACT, SETTLED, NOTABLE_MISS = 1e-6, 3e-4, 0.01
+EXACT, SETTLED, NOTABLE_MISS = 1e-6, 1e-4, 0.01
 # Shares of all tokens for documents labelled as low and high quality.
 QUALITY_TARGETS = {0: 0.1, 1: 0.9}
 

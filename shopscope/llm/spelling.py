@@ -35,8 +35,8 @@ MIN_COUNT = 2
 # A form occurs at least this many times as often as its variant.
 FORM_RATIO = 10
 # Different words that a task holds before it hands their counts on, and words it looks up at once.
-_HELD = 200_000
-_ASKED = 20_000
+_HELD = 100_000
+_ASKED = 10_000
 
 
 def vocabulary(docs: DataFrame, text_col: str = "text", min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
