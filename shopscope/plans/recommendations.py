@@ -29,16 +29,18 @@ from shopscope.session import tune
 from shopscope.sources.tables import load_tables
 
 TOP = 5
-# Cells of a block of similarities, purchases of a group of customers, and customers multiplied at once.
+# Cells of a block of similarities, and customers multiplied at once.
 CELLS = 1 << 24
-PURCHASES = 1_000_000
+# Purchases of a group of customers: at most, and where tasks would stay idle otherwise. Every group reads all similarities.
+PURCHASES, FEW_PURCHASES = 1_000_000, 20_000
 _ROWS = 1024
 
 
 def purchases(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, product_sku) of known customers."""
-    known = customers.select("customer_id").distinct()
-    return sales.where("customer_id is not null").select("customer_id", "product_sku").distinct().join(known, "customer_id", "left_semi")
+    rows = sales.where("customer_id is not null").select("customer_id", "product_sku")
+    # One account may have a large part of all lines, so they are dealt over several tasks until repeats are gone.
+    return join_spread(rows, customers.select("customer_id").distinct(), ["customer_id"], ["product_sku"], "left_semi").distinct()
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.ListArray:
@@ -133,7 +135,7 @@ def recommend(bought: DataFrame, top: int = TOP, cells: int = CELLS) -> DataFram
     catalogue, rows = products.count(), bought.count()
     blocks = math.ceil(catalogue / max(1, cells // max(1, catalogue)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(partitions, rows // PURCHASES)
+    groups = max(1, rows // PURCHASES, min(partitions, rows // FEW_PURCHASES))
     key = F.xxhash64("product_sku")
     products = products.select("product_sku", "n", key.alias("product"), F.pmod(F.xxhash64("product_sku", F.lit(1)), F.lit(max(1, blocks))).cast("int").alias("home"))
     # A popular product may be in a large part of all purchases.
