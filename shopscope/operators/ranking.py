@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.operators.materialize import materialize
+
 DEFAULT_BUCKETS = 256
 
 
@@ -83,3 +85,20 @@ def rank_descending(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) ->
         .withColumn("_rank", F.coalesce(F.col("_rank"), F.col("_non_null") + F.lit(1)).cast("long"))
         .drop("_non_null")
     )
+
+
+def number_in_order(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Adds `name`: each row's 1-based place in the given order over all rows.
+
+    Spark's range partitioning places the rows by all order columns together,
+    so a frequent first value is spread as well. The placed rows are written
+    once, so that the counts and the numbers see the same placement.
+    """
+    placed = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: this window is over as many rows as there are partitions.
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = offsets.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    numbered = placed.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_before") + F.row_number().over(inside)).cast("long")).drop("_part", "_before")

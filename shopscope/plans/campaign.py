@@ -10,8 +10,8 @@ from shopscope.functions.pricing import TOTAL
 from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.plans.conformed import best_coupons
-from shopscope.plans.rfm import customer_segments
-from shopscope.plans.sales import enriched_lines
+from shopscope.plans.rfm import METRIC_COLUMNS, customer_segments
+from shopscope.plans.sales import written_lines
 from shopscope.sources.tables import read_table
 
 
@@ -46,4 +46,4 @@ def campaign_offers(lines: DataFrame, coupons: DataFrame) -> DataFrame:
 
 
 def campaign_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return campaign_offers(enriched_lines(spark, data_dir), read_table(spark, data_dir, "discount_coupon"))
+    return campaign_offers(written_lines(spark, data_dir, [*METRIC_COLUMNS, "product_category"]), read_table(spark, data_dir, "discount_coupon"))

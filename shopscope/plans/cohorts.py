@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_offset, month_start
-from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines, written_lines
 
 PERIODS = 12
 
@@ -200,11 +200,11 @@ def customer_monthly_activity(lines: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_revenue(lines: DataFrame) -> DataFrame:
-    activity = customer_monthly_activity(lines)
-    starts = cohort_assignment(lines)
-    joined = activity.join(starts, "customer_id", "inner")
+    """Revenue per month from customers in their first month and from all others."""
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    activity = customer_monthly_activity(lines).withColumn("start_month", first_month)
     buyer_type = F.when(F.col("month") == F.col("start_month"), F.lit("new")).otherwise(F.lit("returning"))
-    return joined.groupBy("month", buyer_type.alias("buyer_type")).agg(
+    return activity.groupBy("month", buyer_type.alias("buyer_type")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("orders").cast("long").alias("orders"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
@@ -333,7 +333,8 @@ def new_vs_returning_revenue_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def repeat_purchase_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeat_purchase_rate(enriched_lines(spark, data_dir))
+    columns = ["customer_id", "unique_transaction_id", "transaction_date"]
+    return repeat_purchase_rate(written_lines(spark, data_dir, columns))
 
 
 def inter_purchase_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shopscope.functions.pricing import TOTAL
 from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.operators.ranking import rank_descending, running_totals
-from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines, written_lines
 from shopscope.sources.tables import read_table
 from shopscope.session import tune
 
@@ -121,7 +121,8 @@ def price_history(sales: DataFrame) -> DataFrame:
 
 
 def product_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_revenue(enriched_lines(spark, data_dir))
+    columns = ["product_sku", "product_description", "unique_transaction_id", "quantity", "invoice_value"]
+    return product_revenue(written_lines(spark, data_dir, columns))
 
 
 def top_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.operators.quantiles import approx_quantiles, cut_name, exact_quantiles
 from shopscope.sources.sinks import published
-from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
+from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines, written_lines
 
+# What the per-customer metrics read of a line.
+METRIC_COLUMNS = ["customer_id", "unique_transaction_id", "transaction_date", "invoice_value"]
 QUARTILES = (0.25, 0.5, 0.75, 1.0)
 METRIC_PREFIX = {"recency": "r", "frequency": "f", "monetary": "m"}
 
@@ -258,7 +260,9 @@ def customer_revenue_concentration(lines: DataFrame, fractions=(0.01, 0.10, 0.20
 
 
 def rfm_segmented_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(segment_sales(enriched_lines(spark, data_dir)), "rfm_segmented_sales")
+    """Priced lines with segments, written as a table. The lines are priced once and read twice."""
+    lines = materialize(enriched_lines(spark, data_dir), "priced_lines")
+    return published(segment_sales(lines), "rfm_segmented_sales")
 
 
 def rfm_frequency_monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +299,7 @@ def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_by_location(enriched_lines(spark, data_dir))
+    return segment_by_location(written_lines(spark, data_dir, [*METRIC_COLUMNS, "location"]))
 
 
 def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +307,7 @@ def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_360_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(customer_360(enriched_lines(spark, data_dir)), "customer_360")
+    return published(customer_360(written_lines(spark, data_dir, [*METRIC_COLUMNS, "gender", "location"])), "customer_360")
 
 
 def customer_revenue_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_abbrev
 from shopscope.functions.pricing import invoice_value
+from shopscope.operators.materialize import materialize
 from shopscope.session import tune
 from shopscope.sources.sinks import published
 from shopscope.sources.tables import Tables, load_tables
 
-ENRICHED_TAIL = ["unique_transaction_id", "invoice_value", "coupon_code", "gst", "gender", "location"]
-
 
 def transaction_key() -> F.Column:
     """'customer-transaction' text key; null when either part is null."""
@@ -84,6 +83,11 @@ def enriched_lines(spark: SparkSession, data_dir: str, keep_discount_pct: bool =
     return enrich_sales(load_tables(spark, data_dir), keep_discount_pct=keep_discount_pct)
 
 
+def written_lines(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The given columns of the priced lines, written once for an analysis that reads them several times."""
+    return materialize(enriched_lines(spark, data_dir).select(*columns), "priced_lines")
+
+
 def enriched_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with a known customer, priced, written as the table enriched_sales."""
     return published(enriched_lines(spark, data_dir), "enriched_sales")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_start
 from shopscope.functions.pricing import TOTAL, tax_amount
+from shopscope.operators.materialize import materialize
 from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines
 
 
@@ -76,8 +77,8 @@ def weekday_sales(lines: DataFrame) -> DataFrame:
         "unique_transaction_id",
         "invoice_value",
     )
-    per_day_order = dated.groupBy("weekday", "transaction_date", "unique_transaction_id").agg(
-        F.sum("invoice_value").alias("revenue")
+    per_day_order = materialize(
+        dated.groupBy("weekday", "transaction_date", "unique_transaction_id").agg(F.sum("invoice_value").alias("revenue"))
     )
     per_order = per_day_order.groupBy("weekday", "unique_transaction_id").agg(F.sum("revenue").alias("revenue"))
     money = per_order.groupBy("weekday").agg(
