@@ -130,7 +130,9 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", tokens: Column | Non
         )
 
     schema = "sequence_id long, capacity long, n_tokens long, pieces array<struct<doc_id:long,first_token:long,n_tokens:long,offset:long>>"
-    return counts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard").applyInArrow(pack_shard, schema)
+    # With a given number of partitions, Spark doesn't merge the shards, which are few bytes but much work, into one task.
+    dealt = counts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
