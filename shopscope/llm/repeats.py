@@ -41,22 +41,31 @@ def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
 
 
 def _by_key(keys: np.ndarray, buckets: int, ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
-    signed = keys.view(np.int64)
-    return pack((keys >> np.uint64(33)) % np.uint64(buckets), key=signed, id=ids, position=positions.astype(np.int32))
+    """The entries packed by key, so that equal keys of all tasks meet in one bucket.
+
+    Of a key that occurs more than once here, a single entry goes to the key's
+    bucket. The others are already known to be repeated, and are spread by
+    document, so a very common passage doesn't gather in one task.
+    """
+    _, first, which, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    known = count[which] > 1
+    spread = known & (first[which] != np.arange(len(keys)))
+    bucket = np.where(spread, ids.astype(np.uint64), keys >> np.uint64(33)) % np.uint64(buckets)
+    return pack(bucket, key=keys.view(np.int64), id=ids, position=positions.astype(np.int32), known=known)
 
 
 def _shared(buckets: int):
     """Grouped function: the entries whose key occurs more than once, packed by document."""
 
     def find(table: pa.Table) -> pa.Table:
-        found = repeated(unpack(table, "key"))
+        found = repeated(unpack(table, "key")) | unpack(table, "known")
         ids, positions = unpack(table, "id")[found], unpack(table, "position")[found]
         return pa.Table.from_batches([pack(ids.astype(np.uint64) % np.uint64(buckets), id=ids, position=positions)])
 
     return find
 
 
-_KEYED = "bucket int, key array<long>, id array<long>, position array<int>"
+_KEYED = "bucket int, key array<long>, id array<long>, position array<int>, known array<boolean>"
 _PACKED = "bucket int, id array<long>, position array<int>"
 
 
