@@ -37,7 +37,11 @@ def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     its rows the same way. The salt also keeps a following aggregation by the
     same keys from reusing this partitioning, so that it combines rows before
     its own shuffle.
+
+    The copies come from a join with the salts. Spark sizes a join by both sides,
+    but an exploded array like its input, and would then broadcast many times
+    the rows that its threshold allows.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = lookup.crossJoin(rows.sparkSession.range(salts).select(F.col("id").cast("int").alias("_salt")))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopscope.operators.joins import join_spread, one_row
+from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.plans.conformed import one_customer_row
 from shopscope.session import tune
@@ -27,8 +27,8 @@ LAPSE_DAYS = 90
 def purchase_dates(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, transaction_date) of known customers, with their gender."""
     dates = sales.where("customer_id is not null and transaction_date is not null").select("customer_id", "transaction_date")
-    # The lines of a large account are dealt over several tasks until repeated dates are gone.
-    return join_spread(dates, one_customer_row(customers).select("customer_id", "gender"), ["customer_id"], ["transaction_date"]).distinct()
+    # Without repeats, no account has more rows than the calendar has days, so the join needs no copies of the customers.
+    return dates.distinct().join(one_customer_row(customers).select("customer_id", "gender"), "customer_id")
 
 
 def lifetimes(dates: DataFrame, lapse_days: int = LAPSE_DAYS) -> DataFrame:
