@@ -53,9 +53,8 @@ def monthly_histories(sales: DataFrame, customers: DataFrame) -> DataFrame:
     A digit is 0, 1 or 2 for no, one or several purchase days.
     """
     dates = sales.where("customer_id is not null and transaction_date is not null").select("customer_id", "transaction_date")
-    # The lines of a large account are dealt over several tasks until repeated dates are gone.
-    dates = join_spread(dates, customers.select("customer_id").distinct(), ["customer_id"], ["transaction_date"], "left_semi")
-    known = materialize(dates.distinct(), "purchase_dates")
+    # Without repeats, no account has more rows than the calendar has days, so the join needs no copies of the customers.
+    known = materialize(dates.distinct().join(customers.select("customer_id"), "customer_id", "left_semi"), "purchase_dates")
     month = F.year("transaction_date") * 12 + F.month("transaction_date")
     monthly = known.groupBy("customer_id", month.alias("month")).agg(F.least(F.count(F.lit(1)), F.lit(2)).cast("string").alias("digit"))
     last = one_row(known.agg(F.max(month).alias("last")))

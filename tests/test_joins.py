@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators.joins import SALTS, join_spread
+from shopscope.plans import life_stages
+from shopscope.sources.schemas import SCHEMAS
+
+PURCHASES = [life_stages.monthly_histories]
 
 
 def test_copies_of_a_lookup_count_towards_the_broadcast_limit(spark):
@@ -19,3 +26,15 @@ def test_copies_of_a_lookup_count_towards_the_broadcast_limit(spark):
         assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("purchases", PURCHASES)
+def test_known_customers_are_not_copied_for_the_join(spark, purchases, monkeypatch):
+    plans = []
+    monkeypatch.setattr(life_stages, "materialize", lambda df, name: plans.append(df) or df)
+    day = dt.date(2019, 1, 1)
+    sales = [(c, 1, day, "S", "Cup", "Kitchen", 1, None, None, None, dt.datetime(2019, 1, 2)) for c in (1, 1, 2, None)]
+    customers = spark.createDataFrame([(1, "F", "Chicago", 1), (1, "F", "Chicago", 1), (3, "M", "Chicago", 1)], SCHEMAS["customers_data"])
+    found = purchases(spark.createDataFrame(sales, SCHEMAS["online_sales"]), customers)
+    assert [r.customer_id for r in found.collect()] == [1]
+    assert "_salt" not in (plans or [found])[0]._jdf.queryExecution().analyzed().toString()
