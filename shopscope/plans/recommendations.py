@@ -39,8 +39,8 @@ _ROWS = 1024
 def purchases(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, product_sku) of known customers."""
     rows = sales.where("customer_id is not null").select("customer_id", "product_sku")
-    # One account may have a large part of all lines, so they are dealt over several tasks until repeats are gone.
-    return join_spread(rows, customers.select("customer_id").distinct(), ["customer_id"], ["product_sku"], "left_semi").distinct()
+    # Without repeats, no account has more rows than the catalogue has products, so the join needs no copies of the customers.
+    return rows.distinct().join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.ListArray:
