@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopscope.operators.joins import join_spread
 from shopscope.operators.materialize import materialize
 from shopscope.session import tune
 from shopscope.sources.tables import load_tables
@@ -35,8 +34,8 @@ _HELD = 2_000_000
 def dated_purchases(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, product_sku, transaction_date) of known customers."""
     rows = sales.where("customer_id is not null and transaction_date is not null").select("customer_id", "product_sku", "transaction_date")
-    # The lines of a large account are dealt over several tasks until repeats are gone.
-    return join_spread(rows, customers.select("customer_id").distinct(), ["customer_id"], ["product_sku", "transaction_date"], "left_semi").distinct()
+    # Repeats go first; Spark splits the rest of a large account in the join, so that needs no copies of the customers.
+    return rows.distinct().join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def _near_dates(bought: np.ndarray, days: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:

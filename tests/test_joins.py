@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopscope.operators.joins import SALTS, join_spread
-from shopscope.plans import life_stages, recommendations
+from shopscope.plans import life_stages, recommendations, sequences
 from shopscope.sources.schemas import SCHEMAS
 
-PURCHASES = [life_stages.monthly_histories, recommendations.purchases]
+PURCHASES = [life_stages.monthly_histories, recommendations.purchases, sequences.dated_purchases]
 
 
 def test_copies_of_a_lookup_count_towards_the_broadcast_limit(spark):
