@@ -5,131 +5,102 @@ later purchase of that customer has arrived by then, the customer has lapsed
 and an alert is written. Lines that arrive after the due time leave the alert
 as it is and only tell when the customer came back.
 
-Each customer's open date and alerts are kept in Spark's state store, with a
-timer for the due time. The stream's clock is the latest arrival of any line.
-Lines must land in order of arrival; how they are cut into batches makes no
-difference. Before the shuffle, every task reduces its lines to the first
-arrival of each customer's dates, so a very large customer sends few rows.
-
-The sink is append-only and exactly-once: an alert is one row, and each
-earlier return date that becomes known adds another. `lapsed_customers` reads
-one row per alert from it.
+The stream's clock is the latest arrival of any line. Lines must land in order
+of arrival; how they are cut into batches makes no difference. Each batch is
+reduced to the first arrival of each customer's dates. Of earlier batches, only
+each customer's open date (the latest one not yet due) and the alerts matter:
+an earlier date than the open one can no longer lapse.
+
+Every batch writes one folder with its events and the open dates. An event is a
+new alert, or an earlier return date of an alert that has become known.
+`lapsed_customers` reads one row per alert from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shopscope.operators.joins import one_row
 from shopscope.session import tune
+from shopscope.sources.sinks import latest_committed_batch
 from shopscope.sources.tables import read_table
 from shopscope.streaming.priced_lines import sales_stream
+from shopscope.streaming.state import BatchState
 
 # Days from a purchase to the day on which it falls due.
 DUE_AFTER = 91
-DAY_MS = 86_400_000
-
-_ARRIVALS = "customer_id long, day int, arrived long"
-_EVENTS = "customer_id long, last_day int, returned_day int"
-_STATE = "open_day int, alerts array<int>, returns array<int>"
-ALERTS = "customer_id bigint, last_purchase_date date, due_at timestamp, returned_on date"
-
-
-def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First arrival of each customer's dates, and one row without a customer that carries the latest arrival."""
-    types = pa.schema([("customer_id", pa.int64()), ("day", pa.int32()), ("arrived", pa.int64())])
-    latest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        newest = pc.max(table["arrived"]).as_py()
-        latest = newest if latest is None or (newest is not None and newest > latest) else latest
-        dated = table.filter(pc.and_(pc.is_valid(table["customer_id"]), pc.is_valid(table["day"])))
-        first = dated.group_by(["customer_id", "day"]).aggregate([("arrived", "min")])
-        first = first.select(["customer_id", "day", "arrived_min"]).rename_columns(types.names)
-        yield from first.cast(types).to_batches()
-    if latest is not None:
-        yield pa.RecordBatch.from_pydict({"customer_id": [None], "day": [None], "arrived": [latest]}, schema=types)
-
-
-def _due_ms(day: int) -> int:
-    return (day + DUE_AFTER) * DAY_MS
-
-
-def _follow_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New alerts and return dates of one customer; runs on new lines and when the timer ends."""
-    if key[0] is None or pd.isna(key[0]):
-        return
-    open_day, alerts, returns = state.get if state.exists else (None, [], [])
-    returned = dict(zip(alerts, returns))
-    changed = set()
-
-    def lapse(now_ms: int) -> None:
-        nonlocal open_day
-        if open_day is not None and _due_ms(open_day) <= now_ms:
-            returned[open_day] = None
-            changed.add(open_day)
-            open_day = None
-
-    lines = sorted((a, d) for rows in batches for a, d in zip(rows["arrived"].tolist(), rows["day"].tolist()))
-    for arrived, day in lines:
-        lapse(arrived // 1000)
-        for alert, back in returned.items():
-            if day > alert and (back is None or day < back):
-                returned[alert] = day
-                changed.add(alert)
-        if arrived // 1000 < _due_ms(day) and (open_day is None or day > open_day):
-            open_day = day
-    # The watermark is one millisecond behind the latest arrival.
-    lapse(state.getCurrentWatermarkMs() + 1)
-
-    state.update((open_day, list(returned), list(returned.values())))
-    if open_day is not None:
-        # A timer ends when the watermark has passed it.
-        state.setTimeoutTimestamp(_due_ms(open_day) - 2)
-    if changed:
-        days = sorted(changed)
-        yield pd.DataFrame(
-            {
-                "customer_id": [int(key[0])] * len(days),
-                "last_day": pd.array(days, "Int32"),
-                "returned_day": pd.array([returned[d] for d in days], "Int32"),
-            }
-        )
 
+FOLLOWED = "customer_id bigint, day date, arrived timestamp, returned_on date, event boolean, open boolean"
+CLOCK = "clock timestamp"
+
+
+def due_time(day: str = "day") -> Column:
+    return F.timestamp_seconds((F.unix_date(day).cast("long") + DUE_AFTER) * 86_400)
 
-def lapse_events(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Stream of alerts and return dates from a stream of order lines."""
-    arrivals = lines.select(
-        "customer_id", F.unix_date("transaction_date").alias("day"), F.unix_micros("ingested_at").alias("arrived")
-    ).mapInArrow(_first_arrivals, _ARRIVALS)
-    known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    events = (
-        arrivals.join(known, "customer_id", "left")
-        .where("_known or day is null")
-        .select("customer_id", "day", "arrived", F.timestamp_micros("arrived").alias("clock"))
-        # Lines that arrive together may be in two batches; without the millisecond, the second batch's would be dropped.
-        .withWatermark("clock", "1 millisecond")
-        .groupBy("customer_id")
-        .applyInPandasWithState(_follow_customer, _EVENTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+def follow_customers(open_days: DataFrame, events: DataFrame, arrivals: DataFrame, clock: DataFrame) -> DataFrame:
+    """Events and open dates at the time `clock`, from those before it and the dates that have arrived since."""
+    none = {"arrived": F.lit(None).cast("timestamp"), "returned_on": F.lit(None).cast("date")}
+    bought = open_days.select("customer_id", "day", "arrived").unionByName(arrivals.select("customer_id", "day", "arrived"))
+    days = (
+        bought.withColumns({"returned_on": none["returned_on"], "alerted": F.lit(False)})
+        .unionByName(events.select("customer_id", "day", none["arrived"].alias("arrived"), "returned_on", F.lit(True).alias("alerted")))
+        .groupBy("customer_id", "day")
+        .agg(F.min("arrived").alias("arrived"), F.min("returned_on").alias("returned_on"), F.max("alerted").alias("alerted"))
+        .crossJoin(one_row(clock))
+        .withColumn("due_at", due_time())
+        .withColumn("waiting", F.coalesce((F.col("arrived") < F.col("due_at")) & (F.col("due_at") > F.col("clock")), F.lit(False)))
     )
-    return events.select(
-        "customer_id",
-        F.date_from_unix_date("last_day").alias("last_purchase_date"),
-        F.timestamp_seconds((F.col("last_day").cast("long") + DUE_AFTER) * (DAY_MS // 1000)).alias("due_at"),
-        F.date_from_unix_date("returned_day").alias("returned_on"),
+    later = Window.partitionBy("customer_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "*",
+        F.min("arrived").over(later).alias("later_arrival"),
+        F.min(F.when(F.col("arrived").isNotNull(), F.col("day"))).over(later).alias("next_day"),
+        F.coalesce(F.max("waiting").over(later), F.lit(False)).alias("overtaken"),
     )
+    lapsed = F.expr("not alerted and arrived < due_at and due_at <= clock and (later_arrival is null or later_arrival >= due_at)")
+    back = F.expr("alerted and next_day is not null and (returned_on is null or next_day < returned_on)")
+    return days.select(
+        "customer_id",
+        "day",
+        "arrived",
+        F.col("next_day").alias("returned_on"),
+        F.coalesce(lapsed | back, F.lit(False)).alias("event"),
+        (F.col("waiting") & ~F.col("overtaken")).alias("open"),
+    ).where("event or open")
+
+
+class LapsedCustomersMerge:
+    """foreachBatch function writing the alerts and return dates that one batch of order lines brings."""
+
+    def __init__(self, sink_dir: str, customers: DataFrame):
+        self.state = BatchState(sink_dir)
+        self.customers = customers
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, state = batch.sparkSession, self.state
+        if state.done(spark, "followed", batch_id):
+            return
+        first = batch.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(
+            F.min("ingested_at").alias("arrived"), F.max("ingested_at").alias("clock")
+        )
+        arrivals = state.write(first, "arrivals", batch_id)
+        clocks = state.latest(spark, "clock", CLOCK, below=batch_id).unionByName(arrivals.select("clock"))
+        clock = state.write(clocks.agg(F.max("clock").alias("clock")), "clock", batch_id)
+        known = arrivals.where("customer_id is not null and day is not null").join(self.customers.select("customer_id"), "customer_id", "left_semi")
+        open_days = state.latest(spark, "followed", FOLLOWED, below=batch_id).where("open")
+        events = state.appended_before(spark, "followed", batch_id, FOLLOWED).where("event")
+        state.write(follow_customers(open_days, events, known, clock), "followed", batch_id)
 
 
 def lapsed_customers(spark: SparkSession, sink_dir: str) -> DataFrame:
     """One row per alert, with the earliest return date known so far."""
-    events = spark.read.schema(ALERTS).parquet(sink_dir)
-    return events.groupBy("customer_id", "last_purchase_date", "due_at").agg(F.min("returned_on").alias("returned_on"))
+    state = BatchState(sink_dir)
+    last = latest_committed_batch(spark, state.folder("followed"))
+    events = state.appended_before(spark, "followed", 0 if last is None else last + 1, FOLLOWED).where("event")
+    alerts = events.groupBy("customer_id", F.col("day").alias("last_purchase_date")).agg(F.min("returned_on").alias("returned_on"))
+    return alerts.select("customer_id", "last_purchase_date", due_time("last_purchase_date").alias("due_at"), "returned_on")
 
 
 def run_lapsed_customers(
@@ -138,20 +109,20 @@ def run_lapsed_customers(
     tables_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every file landed so far, then stop; returns the alerts.
 
     Calling it again later goes on from there, without losing or repeating an alert.
     """
     tune(spark)
-    events = lapse_events(sales_stream(spark, landing_dir, files_per_batch), read_table(spark, tables_dir, "customers_data"))
     query = (
-        events.writeStream.format("parquet")
-        .outputMode("append")
+        sales_stream(spark, landing_dir, files_per_batch)
+        .select("customer_id", "transaction_date", "ingested_at")
+        .writeStream.foreachBatch(LapsedCustomersMerge(sink_dir, read_table(spark, tables_dir, "customers_data")))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(sink_dir)
+        .start()
     )
     query.awaitTermination()
     return lapsed_customers(spark, sink_dir)

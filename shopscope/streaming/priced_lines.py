@@ -10,6 +10,8 @@ query neither drops nor repeats a line.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopscope.plans.sales import price_lines
@@ -18,8 +20,20 @@ from shopscope.sources.schemas import ONLINE_SALES
 from shopscope.sources.tables import read_table
 
 
-def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Order lines from the landing folder as a stream with the declared schema."""
+# Batches in which one run takes all landed files.
+BATCHES = 8
+
+
+def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Order lines from the landing folder as a stream with the declared schema.
+
+    Every batch reads the lookups and what earlier batches have kept, so with a
+    fixed number of files per batch a long backlog would cost its square. By
+    default the batches grow with the number of landed files instead.
+    """
+    if files_per_batch is None:
+        landed = len(spark.read.schema(ONLINE_SALES).parquet(landing_dir).inputFiles())
+        files_per_batch = max(1, math.ceil(landed / BATCHES))
     return (
         spark.readStream.schema(ONLINE_SALES)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -27,7 +41,7 @@ def sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
     )
 
 
-def priced_stream(spark: SparkSession, landing_dir: str, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def priced_stream(spark: SparkSession, landing_dir: str, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing stream priced against the static lookups read from tables_dir."""
     tune(spark)
     return price_lines(
