@@ -72,12 +72,13 @@ def run_cohort_retention(
     tables_dir: str,
     state_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold every landed file into the retention matrix, then stop; returns the matrix."""
     merge = CohortRetentionMerge(state_dir)
     query = (
         priced_stream(spark, landing_dir, tables_dir, files_per_batch)
+        .select("customer_id", "gender", "transaction_date")
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
