@@ -99,12 +99,13 @@ def run_customer_metrics(
     tables_dir: str,
     state_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge every landed batch into the customer table; returns the table."""
     merge = CustomerMetricsMerge(state_dir)
     query = (
         priced_stream(spark, landing_dir, tables_dir, files_per_batch)
+        .select("customer_id", "unique_transaction_id", "transaction_date", "invoice_value")
         .writeStream.foreachBatch(priced_once(merge))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -10,9 +10,10 @@ import pytest
 from shopscope.sources.schemas import SCHEMAS
 from shopscope.streaming import priced_lines
 from shopscope.streaming.cohort_retention import run_cohort_retention
+from shopscope.streaming.customer_metrics import run_customer_metrics
 from shopscope.streaming.lapsed_customers import run_lapsed_customers
 
-RUNS = [run_lapsed_customers, run_cohort_retention]
+RUNS = [run_lapsed_customers, run_cohort_retention, run_customer_metrics]
 
 
 @pytest.mark.parametrize("run", RUNS)
