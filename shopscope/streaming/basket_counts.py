@@ -99,12 +99,13 @@ def run_basket_counts(
     tables_dir: str,
     state_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold every landed file into the basket counts, then stop; returns the counts."""
     merge = BasketCountsMerge(state_dir)
     query = (
         priced_stream(spark, landing_dir, tables_dir, files_per_batch)
+        .select(*_CANDIDATE_COLUMNS)
         .writeStream.foreachBatch(priced_once(merge))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

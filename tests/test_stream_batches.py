@@ -9,11 +9,12 @@ import pytest
 
 from shopscope.sources.schemas import SCHEMAS
 from shopscope.streaming import priced_lines
+from shopscope.streaming.basket_counts import run_basket_counts
 from shopscope.streaming.cohort_retention import run_cohort_retention
 from shopscope.streaming.customer_metrics import run_customer_metrics
 from shopscope.streaming.lapsed_customers import run_lapsed_customers
 
-RUNS = [run_lapsed_customers, run_cohort_retention, run_customer_metrics]
+RUNS = [run_lapsed_customers, run_cohort_retention, run_customer_metrics, run_basket_counts]
 
 
 @pytest.mark.parametrize("run", RUNS)
