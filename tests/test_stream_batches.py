@@ -13,9 +13,10 @@ from shopscope.streaming.basket_counts import run_basket_counts
 from shopscope.streaming.cohort_retention import run_cohort_retention
 from shopscope.streaming.customer_metrics import run_customer_metrics
 from shopscope.streaming.lapsed_customers import run_lapsed_customers
+from shopscope.streaming.monthly_revenue import run_monthly_revenue
 from shopscope.streaming.priced_lines import run_priced_lines
 
-RUNS = [run_lapsed_customers, run_cohort_retention, run_customer_metrics, run_basket_counts, run_priced_lines]
+RUNS = [run_lapsed_customers, run_cohort_retention, run_customer_metrics, run_basket_counts, run_priced_lines, run_monthly_revenue]
 
 
 @pytest.mark.parametrize("run", RUNS)
