@@ -42,6 +42,14 @@ def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
     but an exploded array like its input, and would then broadcast many times
     the rows that its threshold allows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    copies = lookup.crossJoin(rows.sparkSession.range(salts).select(F.col("id").cast("int").alias("_salt")))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return with_salt(rows, spread_by, salts).join(copy_per_salt(lookup, salts), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_salt(rows: DataFrame, spread_by: list[str], salts: int = SALTS) -> DataFrame:
+    """rows with _salt, a number below `salts` that depends only on the columns spread_by."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+
+
+def copy_per_salt(lookup: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Every lookup row once for each _salt that with_salt gives."""
+    return lookup.crossJoin(lookup.sparkSession.range(salts).select(F.col("id").cast("int").alias("_salt")))

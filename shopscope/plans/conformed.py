@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.calendar import month_abbrev
 from shopscope.functions.pricing import invoice_value
+from shopscope.operators.joins import copy_per_salt, with_salt
 from shopscope.operators.materialize import materialize
 from shopscope.plans.quality import dedupe_sales_lines
+from shopscope.sources.schemas import SALES_COLUMNS
 from shopscope.session import tune
 from shopscope.sources.sinks import published
 from shopscope.sources.tables import Tables, load_tables
@@ -51,10 +53,21 @@ def one_customer_row(customers: DataFrame) -> DataFrame:
     )
 
 
+def match_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each delivered line once, with its customer's attributes; _known is null where there is no such customer.
+
+    One account may hold a large part of all lines, so each customer's lines are
+    dealt over several tasks. Copies of a line share its order and product and
+    stay together, so one shuffle serves both the grouping and the join.
+    """
+    dealt = with_salt(sales, ["transaction_id", "product_sku"]).repartition("customer_id", "_salt")
+    lines = dedupe_sales_lines(dealt, ["_salt"]).drop("copies")
+    return lines.join(copy_per_salt(one_customer_row(customers)), ["customer_id", "_salt"], "left").drop("_salt")
+
+
 def conform_sales(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """(clean priced lines, deduplicated lines without a known customer)."""
-    lines = dedupe_sales_lines(tables.online_sales).drop("copies")
-    matched = materialize(lines.join(one_customer_row(tables.customers_data), "customer_id", "left"), "matched_lines")
+    matched = materialize(match_customers(tables.online_sales, tables.customers_data), "matched_lines")
 
     rates = tables.tax_amount.groupBy(clean_text("product_category").alias("product_category")).agg(F.max("gst").alias("gst"))
     offers = tables.discount_coupon.withColumn("product_category", clean_text("product_category"))
@@ -67,10 +80,10 @@ def conform_sales(tables: Tables) -> tuple[DataFrame, DataFrame]:
         .join(rates, "product_category", "left")
         .join(offers, ["_month", "product_category"], "left")
     )
-    columns = [*lines.columns, "gst", "coupon_code", "discount_pct", "gender", "location"]
+    columns = [*SALES_COLUMNS, "gst", "coupon_code", "discount_pct", "gender", "location"]
     return (
         clean.select(*columns, invoice_value(used="used").alias("invoice_value")),
-        matched.where("_known is null").select(*lines.columns),
+        matched.where("_known is null").select(*SALES_COLUMNS),
     )
 
 

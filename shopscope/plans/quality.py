@@ -8,6 +8,7 @@ combining; none collects a group into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,12 +66,15 @@ def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_sales_lines(sales: DataFrame) -> DataFrame:
-    """One row per delivered line: the first arrival, with the copy count."""
-    groups = sales.groupBy(*LINE_IDENTITY).agg(
+def dedupe_sales_lines(sales: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per delivered line: the first arrival, with the copy count.
+
+    Columns in `carried` are kept; they must be equal in all copies of a line.
+    """
+    groups = sales.groupBy(*LINE_IDENTITY, *carried).agg(
         F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies")
     )
-    return groups.select(*SALES_COLUMNS, "copies")
+    return groups.select(*SALES_COLUMNS, *carried, "copies")
 
 
 def delay_days() -> F.Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopscope.operators.joins import SALTS, join_spread
 from shopscope.plans import life_stages, recommendations, sequences
+from shopscope.plans.conformed import match_customers
 from shopscope.sources.schemas import SCHEMAS
 
 PURCHASES = [life_stages.monthly_histories, recommendations.purchases, sequences.dated_purchases]
@@ -38,3 +39,20 @@ def test_known_customers_are_not_copied_for_the_join(spark, purchases, monkeypat
     found = purchases(spark.createDataFrame(sales, SCHEMAS["online_sales"]), customers)
     assert [r.customer_id for r in found.collect()] == [1]
     assert "_salt" not in (plans or [found])[0]._jdf.queryExecution().analyzed().toString()
+
+
+def test_the_lines_of_one_customer_are_conformed_in_several_tasks(spark):
+    day = dt.date(2019, 1, 1)
+    # Every line arrives twice; all belong to one account.
+    sales = [(1, order, day, "S", "Cup", "Kitchen", 1, None, None, None, dt.datetime(2019, 1, at)) for order in range(200) for at in (2, 3)]
+    customers = spark.createDataFrame([(1, "F", "Chicago", 1)], SCHEMAS["customers_data"])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        matched = match_customers(spark.createDataFrame(sales, SCHEMAS["online_sales"]), customers)
+        rows = matched.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(r.transaction_id for r in rows) == list(range(200)) and all(r._known for r in rows)
+    assert len({r.task for r in rows}) > 1
