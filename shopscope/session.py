@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 # partitions (one corporate account holds a large share of all lines) and
 # merges small ones. The jobs switch it on explicitly rather than trusting
 # whatever the session came with.
-_ADAPTIVE = {
+_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join also where a later aggregation could have reused its partitioning.
@@ -20,10 +20,24 @@ _ADAPTIVE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
+# Order lines take about 14 bytes each in a file but several hundred in a task
+# that groups or sorts them. Spark's default split of 128 MB would hold about
+# nine million of them and fill several GB of memory, or spill. In the same way,
+# the lines of one account fill GBs before Spark's default calls them skewed.
+_AT_MOST = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 64 << 20,
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
-    for key, value in _ADAPTIVE.items():
+    """Switch on what the jobs rely on; smaller sizes that the session came with are kept."""
+    for key, value in _SETTINGS.items():
         spark.conf.set(key, value)
+    in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key, most in _AT_MOST.items():
+        if in_bytes(spark.conf.get(key)) > most:
+            spark.conf.set(key, str(most))
     return spark
 
 
