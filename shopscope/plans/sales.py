@@ -8,6 +8,8 @@ rows multiply a line, exactly as the equality joins imply.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from shopscope.session import tune
 from shopscope.sources.sinks import published
 from shopscope.sources.tables import Tables, load_tables
 
+ATTRIBUTES = ("gender", "location")
+
 
 def transaction_key() -> F.Column:
     """'customer-transaction' text key; null when either part is null."""
@@ -32,11 +36,16 @@ def price_lines(
     coupons: DataFrame,
     customers: DataFrame,
     keep_discount_pct: bool = False,
+    attributes: Sequence[str] = ATTRIBUTES,
 ) -> DataFrame:
     """Join the lookups and customers onto the lines and price each line.
 
     With keep_discount_pct the matched coupon percentage is kept as an extra
-    last column, for analyses of the discount itself.
+    last column, for analyses of the discount itself. `attributes` are the
+    columns taken from the customer table.
+
+    The lines are priced before they meet the customers: that join may shuffle
+    them, and then moves one value instead of all that the price is made of.
     """
     sales_cols = sales.columns
     tax_side = tax.select("product_category", "gst")
@@ -46,34 +55,34 @@ def price_lines(
         "coupon_code",
         "discount_pct",
     )
-    customer_side = customers.select("customer_id", "gender", "location")
+    customer_side = customers.select("customer_id", *attributes)
 
-    joined = (
+    priced = (
         sales.withColumn("_coupon_month", month_abbrev("transaction_date"))
         .join(tax_side, "product_category", "left")
         .join(coupon_side, ["_coupon_month", "product_category"], "left")
-        .join(customer_side, "customer_id", "inner")
+        .select(*sales_cols, invoice_value().alias("invoice_value"), "coupon_code", "gst", "discount_pct")
     )
     out = [F.col(c) for c in sales_cols] + [
         transaction_key().alias("unique_transaction_id"),
-        invoice_value().alias("invoice_value"),
+        F.col("invoice_value"),
         F.col("coupon_code"),
         F.col("gst"),
-        F.col("gender"),
-        F.col("location"),
+        *[F.col(c) for c in attributes],
     ]
     if keep_discount_pct:
         out.append(F.col("discount_pct"))
-    return joined.select(*out)
+    return priced.join(customer_side, "customer_id", "inner").select(*out)
 
 
-def enrich_sales(tables: Tables, keep_discount_pct: bool = False) -> DataFrame:
+def enrich_sales(tables: Tables, keep_discount_pct: bool = False, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     return price_lines(
         tables.online_sales,
         tables.tax_amount,
         tables.discount_coupon,
         tables.customers_data,
         keep_discount_pct=keep_discount_pct,
+        attributes=attributes,
     )
 
 

@@ -18,6 +18,8 @@ _SETTINGS = {
     # Split a skewed join also where a later aggregation could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Whole order lines are written more than once in a job; zstd takes less disk than Spark's default.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 # Order lines take about 14 bytes each in a file but several hundred in a task
