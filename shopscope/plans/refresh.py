@@ -6,8 +6,9 @@ reference analyses (RFM segments, cohort retention, cohort value, market
 baskets) as tables named after them. Each table is written as a new complete
 version next to the previous ones, and readers take the newest version whose
 write finished; a run that stops halfway leaves the previous versions in
-place and complete. The priced lines are written once and the analyses read
-that written table, so the raw lines are scanned and priced once per run.
+place and complete. The lines with segments are the priced lines with one more
+column, so both tables come from one join of whole lines to their customers;
+the other analyses read the written priced lines.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.plans import baskets, cohorts, rfm
-from shopscope.plans.sales import enrich_sales
 from shopscope.session import checkpoint_root, tune
 from shopscope.sources.ingest import coupon_checks, split_customers, split_rows, split_sales, tax_checks
 from shopscope.sources.sinks import publish, read_published
@@ -48,9 +48,9 @@ def refresh(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     publish(split_rows(taxes, tax_checks(), taxes.columns).quarantined, f"{root}/tax_amount_quarantine")
     publish(split_rows(coupons, coupon_checks(), coupons.columns).quarantined, f"{root}/discount_coupon_quarantine")
 
-    publish(enrich_sales(tables), f"{root}/enriched_sales")
+    publish(rfm.segment_sales(tables), f"{root}/rfm_segmented_sales")
+    publish(read_published(spark, f"{root}/rfm_segmented_sales").drop("customer_segment"), f"{root}/enriched_sales")
     lines = read_published(spark, f"{root}/enriched_sales")
-    publish(rfm.segment_sales(lines), f"{root}/rfm_segmented_sales")
     publish(cohorts.cohort_retention(lines), f"{root}/cohort_retention")
     publish(cohorts.cohort_clv(lines), f"{root}/cohort_clv")
     publish(baskets.market_basket(lines), f"{root}/market_basket")

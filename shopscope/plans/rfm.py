@@ -11,6 +11,7 @@ without a partition key.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +22,10 @@ from shopscope.functions.segments import ascending_score, combined_score, descen
 from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.operators.quantiles import approx_quantiles, cut_name, exact_quantiles
+from shopscope.plans.sales import ATTRIBUTES, ENRICHED_SALES_SQL, enrich_sales, enriched_lines, written_lines
+from shopscope.session import tune
 from shopscope.sources.sinks import published
-from shopscope.plans.sales import ENRICHED_SALES_SQL, enriched_lines, written_lines
+from shopscope.sources.tables import Tables, load_tables
 
 # What the per-customer metrics read of a line.
 METRIC_COLUMNS = ["customer_id", "unique_transaction_id", "transaction_date", "invoice_value"]
@@ -103,16 +106,18 @@ def customer_segments(lines: DataFrame, exact: bool = True) -> DataFrame:
     return scored_customers(lines, exact).select("customer_id", "customer_segment")
 
 
-def segment_sales(lines: DataFrame, exact: bool = True) -> DataFrame:
+def segment_sales(tables: Tables, exact: bool = True) -> DataFrame:
     """Every priced line with its customer's segment.
 
-    The per-customer segments are joined back on customer_id; adaptive
-    execution turns the join into a broadcast when the segment table is small
-    and splits the partitions of very large customers when it is not.
+    The segments come from the few columns that they need and become a column
+    of the customer table, so whole lines meet the customers only once. That
+    table is written first: adaptive execution splits the lines of a very large
+    customer only where both sides of the join come straight from a shuffle.
     """
-    return lines.join(customer_segments(lines, exact), "customer_id", "inner").select(
-        *lines.columns, "customer_segment"
-    )
+    lines = materialize(enrich_sales(tables).select(*METRIC_COLUMNS), "priced_lines")
+    customers = tables.customers_data.join(customer_segments(lines, exact), "customer_id", "inner")
+    segmented = replace(tables, customers_data=materialize(customers, "segmented_customers"))
+    return enrich_sales(segmented, attributes=[*ATTRIBUTES, "customer_segment"])
 
 
 def segment_profile(lines: DataFrame, exact: bool = True) -> DataFrame:
@@ -260,9 +265,8 @@ def customer_revenue_concentration(lines: DataFrame, fractions=(0.01, 0.10, 0.20
 
 
 def rfm_segmented_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced lines with segments, written as a table. The lines are priced once and read twice."""
-    lines = materialize(enriched_lines(spark, data_dir), "priced_lines")
-    return published(segment_sales(lines), "rfm_segmented_sales")
+    """Priced lines with segments, written as a table."""
+    return published(segment_sales(load_tables(tune(spark), data_dir)), "rfm_segmented_sales")
 
 
 def rfm_frequency_monetary_job(spark: SparkSession, data_dir: str) -> DataFrame:
