@@ -45,8 +45,13 @@ def unpriced_lines(lines_with_discount: DataFrame) -> DataFrame:
 
 
 def delivery_groups(sales: DataFrame) -> DataFrame:
-    """Rows equal in every column but ingested_at, nulls equal, text exact."""
-    return sales.groupBy(*LINE_IDENTITY).agg(
+    """Rows equal in every column but ingested_at, nulls equal, text exact.
+
+    Nearly all lines differ, so combining them before a shuffle saves nothing.
+    They are placed by these columns first; the counts of rows and of distinct
+    arrivals then need no shuffle of their own.
+    """
+    return sales.repartition(*LINE_IDENTITY).groupBy(*LINE_IDENTITY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("ingested_at").alias("distinct_arrivals"),
         F.min("ingested_at").alias("first_ingested_at"),
