@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.plans import baskets, cohorts, rfm
-from shopscope.session import checkpoint_root, tune
+from shopscope.session import checkpoint_root, setting, tune
 from shopscope.sources.ingest import coupon_checks, split_customers, split_rows, split_sales, tax_checks
 from shopscope.sources.sinks import publish, read_published
 from shopscope.sources.tables import load_tables
@@ -37,9 +37,15 @@ TABLES = (
 def refresh(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     """Write the six tables and the quarantines below output_root; returns (table_name, row_count) of the six."""
     tune(spark)
-    tables = load_tables(spark, data_dir)
-    root = output_root.rstrip("/")
+    # Spark's default takes 12 bytes for a time, this one 8.
+    with setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        _write_tables(spark, data_dir, output_root.rstrip("/"))
+    return row_counts(spark, output_root.rstrip("/"))
+
 
+def _write_tables(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Check the four tables and write the quarantines and the six results below root."""
+    tables = load_tables(spark, data_dir)
     split = split_sales(tables.online_sales)
     publish(split.accepted, f"{root}/ingest_online_sales")
     publish(split.quarantined, f"{root}/ingest_online_sales_quarantine")
@@ -53,8 +59,9 @@ def refresh(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     lines = read_published(spark, f"{root}/enriched_sales")
     publish(cohorts.cohort_retention(lines), f"{root}/cohort_retention")
     publish(cohorts.cohort_clv(lines), f"{root}/cohort_clv")
-    publish(baskets.market_basket(lines), f"{root}/market_basket")
-    return row_counts(spark, root)
+    # Baskets are formed per customer, where the short order number does for the whole key.
+    orders = lines.withColumn("unique_transaction_id", F.col("transaction_id").cast("string"))
+    publish(baskets.market_basket(orders), f"{root}/market_basket")
 
 
 def row_counts(spark: SparkSession, output_root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from shopscope.functions.segments import ascending_score, combined_score, descen
 from shopscope.operators.joins import one_row
 from shopscope.operators.materialize import materialize
 from shopscope.operators.quantiles import approx_quantiles, cut_name, exact_quantiles
-from shopscope.plans.sales import ATTRIBUTES, ENRICHED_SALES_SQL, enrich_sales, enriched_lines, written_lines
+from shopscope.plans.sales import ATTRIBUTES, ENRICHED_SALES_SQL, enrich_sales, enriched_lines, with_prices, written_lines
 from shopscope.session import tune
 from shopscope.sources.sinks import published
 from shopscope.sources.tables import Tables, load_tables
@@ -97,27 +97,44 @@ def scored_customers(lines: DataFrame, exact: bool = True) -> DataFrame:
     points and the scores all read them, and each would otherwise rescan and
     re-price the order lines.
     """
-    rfm = customer_metrics(lines)
-    scored = scores(rfm, cutpoints(rfm, exact))
-    return scored.withColumn("customer_segment", segment_name())
+    return with_segments(customer_metrics(lines), exact)
+
+
+def with_segments(rfm: DataFrame, exact: bool = True) -> DataFrame:
+    """Scores and segment of each customer from written metrics."""
+    return scores(rfm, cutpoints(rfm, exact)).withColumn("customer_segment", segment_name())
 
 
 def customer_segments(lines: DataFrame, exact: bool = True) -> DataFrame:
     return scored_customers(lines, exact).select("customer_id", "customer_segment")
 
 
+def known_customer_totals(tables: Tables) -> DataFrame:
+    """frequency_monetary() of the priced lines, without joining a line to its customer.
+
+    Lines are summed per customer first. A customer with several rows counts each
+    line as often, so the spend is multiplied by the number of rows.
+    """
+    priced = with_prices(tables.online_sales, tables.tax_amount, tables.discount_coupon)
+    # Within one customer the short order number tells orders apart as well as the whole key.
+    totals = frequency_monetary(priced.withColumn("unique_transaction_id", F.col("transaction_id")))
+    rows = tables.customers_data.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    spend = (F.col("monetary") * F.col("_rows")).cast(TOTAL).alias("monetary")
+    return totals.join(rows, "customer_id", "inner").select("customer_id", "last_purchase_date", "frequency", spend)
+
+
 def segment_sales(tables: Tables, exact: bool = True) -> DataFrame:
     """Every priced line with its customer's segment.
 
-    The segments come from the few columns that they need and become a column
-    of the customer table, so whole lines meet the customers only once. That
-    table is written first: adaptive execution splits the lines of a very large
-    customer only where both sides of the join come straight from a shuffle.
+    The segments come from totals per customer and become a column of the
+    customer table, so lines meet the customers only once. That table is written
+    first: adaptive execution splits the lines of a very large customer only
+    where both sides of the join come straight from a shuffle.
     """
-    lines = materialize(enrich_sales(tables).select(*METRIC_COLUMNS), "priced_lines")
-    customers = tables.customers_data.join(customer_segments(lines, exact), "customer_id", "inner")
-    segmented = replace(tables, customers_data=materialize(customers, "segmented_customers"))
-    return enrich_sales(segmented, attributes=[*ATTRIBUTES, "customer_segment"])
+    segmented = with_segments(recency(materialize(known_customer_totals(tables))), exact)
+    customers = tables.customers_data.join(segmented.select("customer_id", "customer_segment"), "customer_id", "inner")
+    known = replace(tables, customers_data=materialize(customers, "segmented_customers"))
+    return enrich_sales(known, attributes=[*ATTRIBUTES, "customer_segment"], price_first=False)
 
 
 def segment_profile(lines: DataFrame, exact: bool = True) -> DataFrame:

@@ -8,11 +8,12 @@ from decimal import Decimal
 
 import pytest
 
+from shopscope.plans.baskets import basket_slots
 from shopscope.plans.quality import duplicate_sales_lines
-from shopscope.plans.rfm import segment_sales
+from shopscope.plans.rfm import frequency_monetary, known_customer_totals, segment_sales
 from shopscope.plans.sales import enrich_sales
 from shopscope.sources.schemas import SCHEMAS
-from shopscope.sources.tables import load_tables
+from shopscope.sources.tables import Tables, load_tables
 
 
 @pytest.fixture()
@@ -46,3 +47,34 @@ def test_segments_reach_the_lines_through_the_customers(spark, data_root, no_bro
     assert segmented.drop("customer_segment").exceptAll(lines).count() == lines.exceptAll(segmented.drop("customer_segment")).count() == 0
     # The segments add no shuffle to those of the priced lines.
     assert _plan(segmented).count("Exchange hashpartitioning") == _plan(lines).count("Exchange hashpartitioning")
+
+
+def test_totals_per_customer_need_no_join_of_lines(spark, no_broadcast):
+    day, price = dt.date(2019, 1, 1), Decimal("5.00")
+    sales = [(customer, order, day, "S", None, "Kitchen", 1, price, price, None, None) for customer, order in [(1, 7), (1, 7), (1, None), (2, 7), (3, 8), (None, 9)]]
+    rows = {
+        "online_sales": sales,
+        "tax_amount": [("Kitchen", Decimal("0.1000"))],
+        "discount_coupon": [("Jan", "Kitchen", "SALE10", Decimal("10.00"))],
+        # Customer 2 has two rows, so each of their lines counts twice; customer 3 is unknown.
+        "customers_data": [(1, "F", "Chicago", 5), (2, "M", "Chicago", 5), (2, "M", "Boston", 6), (None, "M", "Boston", 6)],
+    }
+    tables = Tables(**{name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in rows})
+    totals = known_customer_totals(tables)
+    assert {r.customer_id: (r.frequency, r.monetary) for r in totals.collect()} == {1: (1, Decimal("29.85")), 2: (1, Decimal("19.90"))}
+    assert sorted(totals.collect()) == sorted(frequency_monetary(enrich_sales(tables)).collect())
+
+
+def test_baskets_of_numbered_orders_are_final_when_written(spark, no_broadcast):
+    schema = "customer_id long, unique_transaction_id string, product_sku string, product_description string, avg_price double, product_category string"
+    lines = [(1, "1-7", "B", "Bag", 5.0, "Office"), (1, "1-7", "C", "Cup", 3.0, "Kitchen"), (1, None, "B", "Bag", 5.0, "Office"), (2, None, "C", "Cup", 3.0, "Kitchen"), (3, None, "D", "Desk", 9.0, "Office"), (3, None, "E", "Eggcup", 9.5, "Kitchen"), (4, None, "F", "Fan", 99.0, "Office")]
+    baskets = basket_slots(spark.createDataFrame(lines, schema))
+    assert {tuple(r) for r in baskets.collect()} == {
+        (1, "1-7", "Cup", "Bag", None),
+        (1, None, None, "Bag", None),
+        (2, None, "Cup", None, None),
+        (3, None, None, None, "Desk"),
+        (4, None, None, None, None),
+    }
+    numbered = _plan(baskets).split("Union", 1)[1].split("FileScan", 1)[0]
+    assert "Exchange" not in numbered
