purchase_sequences: look for sequences in many customers at once

Symptom: Counting sequences took more CPU in Python than all of Spark's own work, mostly on customers with a few dozen purchases.
Evidence: Each customer went through a loop of small numpy calls of their own, and once more per middle product for sequences of three. On the sf0.1-sized input (0.01 GB) Python used 1,572 CPU seconds per GB, the JVM 1,426.
Fix: A task now lists the nearby purchases of many ordinary customers together. Customers with more than 1,000 pairs of nearby purchases keep the table of dates and products, so a daily buyer costs no more than before.
Effect: at 1 GB of input CPU 2310 -> 1412 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 90 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 21234 -> 6471 s, shuffle 21.86 -> 21.86 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.33 GB, longest task 314 -> 63 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2630 -> 1173 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 114 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,11 +5,12 @@ A sequence is two or three products bought on strictly later dates, each within
 so products are counted first, then pairs of frequent products, then triples
 whose two pairs are frequent.
 
-A task works through its customers one at a time. A customer is a small table of
-purchase dates and frequent products, and one matrix product tells which
-sequences they follow, each once, however often they bought. So a customer with
-a purchase every day costs no more than that table. Tasks add up their counts
-before the shuffle.
+Most customers buy now and then. A task lists the nearby purchases of many such
+customers at once. A customer with many nearby purchases is instead a small table
+of purchase dates and frequent products, and one matrix product tells which
+sequences they follow. So a customer with a purchase every day costs no more than
+that table. Either way each customer counts once per sequence, however often they
+bought. Tasks add up their counts before the shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ GAP_DAYS = 30
 MIN_SHARE = 0.02
 # Sequences that a task holds before it adds them up.
 _HELD = 2_000_000
+# Pairs of nearby purchases up to which a customer is listed with others, and those of one list.
+_FEW_NEAR = 1_000
+_LISTED = 100_000
 
 
 def dated_purchases(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,11 +73,49 @@ def followed(days: np.ndarray, products: np.ndarray, gap: int, size: int, pairs:
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
+def _nearby(customers: np.ndarray, days: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each purchase's later ones of the same customer begin, and how many of them are within the gap.
+
+    Purchases are in order of customer, numbered from 0, and date.
+    """
+    # One time line for all: the customers' dates follow each other, more than a gap apart.
+    time = customers * (days.max() - days.min() + gap + 1) + days - days.min()
+    later = np.searchsorted(time, time, side="right")
+    return later, np.searchsorted(time, time + gap, side="right") - later
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each range's number, once per member, and the members start, start + 1, ... of all ranges."""
+    owner = np.repeat(np.arange(len(starts)), lengths)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + starts[owner]
+
+
+def _followed_by_many(customers: np.ndarray, products: np.ndarray, later: np.ndarray, near: np.ndarray, size: int, pairs: np.ndarray | None) -> np.ndarray:
+    """Codes as in `followed`, over many customers at once, each code once per customer who follows it.
+
+    Purchases are in order of customer and date. Those within the gap after
+    purchase i are the `near[i]` purchases from `later[i]` on. Customers are
+    numbered from 0.
+    """
+    first, second = _ranges(later, near)
+    if pairs is None:
+        codes, base = products[first] * size + products[second], size**2
+    else:
+        allowed = pairs[products[first], products[second]]
+        first, second = first[allowed], second[allowed]
+        # `first` ascends, so the pairs that go on from a purchase are neighbours.
+        begin, end = np.searchsorted(first, second), np.searchsorted(first, second, side="right")
+        pair, longer = _ranges(begin, end - begin)
+        codes, base = (products[first[pair]] * size + products[second[pair]]) * size + products[second[longer]], size**3
+        first = first[pair]
+    return np.unique(customers[first] * base + codes) % base
+
+
 def _count_sequences(gap: int, size: int, pairs: np.ndarray | None):
     def count(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("customer_id")
+        rows = rows.sort_by([("customer_id", "ascending"), ("day", "ascending")])
         customers, days, products = (rows.column(c).to_numpy() for c in ("customer_id", "day", "product"))
-        cuts = [0, *(np.flatnonzero(np.diff(customers)) + 1), len(rows)]
+        cuts = np.array([0, *(np.flatnonzero(np.diff(customers)) + 1), len(rows)])
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         held: list[np.ndarray] = []
 
@@ -83,8 +125,23 @@ def _count_sequences(gap: int, size: int, pairs: np.ndarray | None):
             found, place = np.unique(every, return_inverse=True)
             return found, np.bincount(place, weights, len(found)).astype(np.int64)
 
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            held.append(followed(days[a:b], products[a:b], gap, size, pairs))
+        number = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        later, near = _nearby(number, days, gap)
+        upto = np.concatenate([[0], np.cumsum(near)])[cuts]
+        # Customers with many nearby purchases, and the end.
+        alone = np.append(np.flatnonzero(np.diff(upto) > _FEW_NEAR), len(cuts) - 1)
+
+        a = 0
+        while a < len(cuts) - 1:
+            b = min(alone[np.searchsorted(alone, a)], np.searchsorted(upto, upto[a] + _LISTED, side="right") - 1)
+            if b > a:
+                own = slice(cuts[a], cuts[b])
+                held.append(_followed_by_many(number[own] - a, products[own], later[own] - cuts[a], near[own], size, pairs))
+            else:
+                b = a + 1
+                own = slice(cuts[a], cuts[b])
+                held.append(followed(days[own], products[own], gap, size, pairs))
+            a = b
             if sum(map(len, held)) > _HELD:
                 codes, counts = add_up()
                 held.clear()

@@ -7,7 +7,11 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from compare import duckdb_rows
+from shopscope.plans import sequences
 from shopscope.plans.sequences import dated_purchases, purchase_sequences, purchase_sequences_job
 
 
@@ -57,3 +61,16 @@ def test_daily_buyer_and_edges_of_the_gap(spark):
     customers = spark.createDataFrame([(c,) for c in range(40)] * 2, "customer_id long")
     assert _rows(purchase_sequences(dated_purchases(sales, customers), min_share=0.1)) == _expected(rows, 0.1)
     assert purchase_sequences(dated_purchases(sales.limit(0), customers)).count() == 0
+
+
+def test_only_customers_with_many_nearby_purchases_are_taken_alone(monkeypatch):
+    # Made-up purchases: customer 0 buys both products every day, the others buy one and then the other.
+    rows = [(0, d, p) for d in range(60) for p in (0, 1)] + [(c, 40 * c + d, p) for c in range(1, 200) for d, p in ((0, 0), (30, 1), (30, 1))]
+    table = pa.table(dict(zip(("customer_id", "day", "product"), map(list, zip(*rows)))))
+    followed, alone = sequences.followed, []
+    monkeypatch.setattr(sequences, "followed", lambda days, *rest: alone.append(len(days)) or followed(days, *rest))
+    pairs = sequences._count_sequences(30, 2, None)(table)
+    assert pairs.to_pydict() == {"code": [0, 1, 2, 3], "customers": [1, 200, 1, 1]}
+    triples = sequences._count_sequences(30, 2, np.ones((2, 2), bool))(table)
+    assert triples.to_pydict() == {"code": [*range(8)], "customers": [1] * 8}
+    assert alone == [120, 120]
