@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.operators.materialize import materialize
 from shopscope.plans.baskets import SLOTS, basket_label, fill_slots, product_ranks, size_class
 from shopscope.streaming.priced_lines import priced_stream
 from shopscope.streaming.state import BatchState, null_safe_keys, priced_once
@@ -69,12 +70,15 @@ class BasketCountsMerge:
             batch_unnumbered.join(seen_unnumbered, "customer_id", "left_anti"), "unnumbered", batch_id
         )
 
-        touched = fresh.select("unique_transaction_id").distinct()
-        old = state.appended_before(spark, "candidates", batch_id, CANDIDATES)
-        old = old.join(touched, null_safe_keys(old, touched, ["unique_transaction_id"]), "left_semi")
-        # Customers of unnumbered orders count only when that group is touched.
+        touched = fresh.select("unique_transaction_id")
+        seen = state.appended_before(spark, "candidates", batch_id, CANDIDATES)
+        # Few orders get lines in several batches. Their earlier lines are searched for once and serve both labels.
+        old = materialize(
+            seen.join(touched, null_safe_keys(seen, touched, ["unique_transaction_id"]), "left_semi"), "earlier_lines"
+        )
+        # Customers of unnumbered orders count only when that group is touched; its earlier lines are then among the old ones.
         touched_unnumbered = seen_unnumbered.join(
-            touched, null_safe_keys(seen_unnumbered, touched, ["unique_transaction_id"]), "left_semi"
+            old, null_safe_keys(seen_unnumbered, old, ["unique_transaction_id"]), "left_semi"
         )
 
         before = _labels(old, touched_unnumbered, -1)
